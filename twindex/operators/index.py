@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twindex import schemas
@@ -96,39 +96,76 @@ def drift(rebuilt: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
-def replayed_index(weighted: DataFrame) -> DataFrame:
-    """Index as daily incremental runs would have published it, load by load.
+def _null_add(a: Column, b: Column) -> Column:
+    """``a + b`` where a NULL side is ignored, NULL only when both are: how a sum grows."""
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+
+def replay_loads(
+    weighted: DataFrame,
+    prior_baskets: DataFrame | None = None,
+    prior_periods: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replay loads, in stamp order, on top of an index state.
+
+    A load is the set of weighted rows sharing one ``updated_at`` stamp ``T``. The run
+    at ``T`` rewrites the pairs with rows stamped ``T`` against the base value known
+    at ``T``. So each touched pair ends with the values of its last load ``U``:
+    ``rate = basket_U(b, d) / basket_U(b, d0_U(b)) * 100``, both using only rows
+    stamped at or before ``U``, and its stamps are the greatest of its rows stamped ``U``.
 
-    A load is the set of rows sharing one ``updated_at`` stamp ``T``. Replaying the
-    loads in stamp order, the run at ``T`` rewrites the pairs with rows stamped ``T``
-    against the base value known at ``T``. So each pair ends with the values of its
-    last load ``U``: ``rate = basket_U(b, d) / basket_U(b, d0_U(b)) * 100``, where
-    both use only rows stamped at or before ``U``, and its stamps are the greatest of
-    its rows stamped ``U``.
+    ``prior_baskets`` (``base_iso, date, basket``) and ``prior_periods``
+    (``base_iso, base_date``) hold what earlier loads left behind; ``None`` means an
+    empty index. Returns ``(index_rows, baskets, periods)``: the new index rows of
+    the touched pairs, and the basket and base date of every touched pair and base
+    after the last load, to be stored for the next call.
 
-    Rather than loop over loads, this computes every load's state in one job:
+    Rather than loop over loads, every load's state is computed in one job:
 
     1. rows are aggregated per (base, date, stamp);
-    2. a running sum per (base, date) over stamps gives each pair's basket as of
-       every stamp at which it changed;
-    3. a running minimum per base over its stamps gives the base date as of each
-       stamp; an as-of fill per (base, base date) picks that day's running basket,
-       the base value as of the stamp;
+    2. a running sum per (base, date) over stamps, started at the prior basket,
+       gives each pair's basket as of every stamp at which it changed;
+    3. a running minimum per base over its stamps, started at the prior base date,
+       gives the base date as of each stamp; an as-of fill per (base, base date)
+       picks that day's basket as of the stamp, the base value of that run;
     4. every (pair, stamp) event is divided by the base value of its stamp, as the
        run at that stamp would, and each pair keeps its last event.
 
     Windows run per pair or per base over load stamps only, so a group is bounded
-    by the number of loads, never by the number of rows.
+    by the number of loads, never by the number of rows; prior state is read only
+    for touched pairs and bases.
     """
     rows = weighted.where(F.col("date").isNotNull() & F.col("updated_at").isNotNull())
     per_load = rows.groupBy("base_iso", "date", "updated_at").agg(
         F.sum(product()).alias("load_basket"),
         F.max("created_at").alias("load_created_at"),
     )
+    touched_pairs = per_load.select("base_iso", "date").distinct()
+    touched_bases = per_load.select("base_iso").distinct()
+    if prior_baskets is None:
+        prior_baskets = touched_pairs.select(
+            "base_iso", "date", F.lit(None).cast("double").alias("basket")
+        ).limit(0)
+    if prior_periods is None:
+        prior_periods = touched_bases.select(
+            "base_iso", F.lit(None).cast("date").alias("base_date")
+        ).limit(0)
+    prior_periods = prior_periods.select(
+        "base_iso", F.col("base_date").alias("prior_base_date")
+    ).join(touched_bases, "base_iso", "left_semi")
+
     pair_history = Window.partitionBy("base_iso", "date").orderBy("updated_at").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = per_load.withColumn("basket", F.sum("load_basket").over(pair_history))
+    prior_of_pairs = prior_baskets.select(
+        "base_iso", "date", F.col("basket").alias("prior_basket")
+    ).join(touched_pairs, ["base_iso", "date"], "left_semi")
+    running = (
+        per_load.join(prior_of_pairs, ["base_iso", "date"], "left")
+        .withColumn("_loads", F.sum("load_basket").over(pair_history))
+        .withColumn("basket", _null_add(F.col("prior_basket"), F.col("_loads")))
+        .drop("_loads")
+    )
 
     base_history = Window.partitionBy("base_iso").orderBy("updated_at").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -136,20 +173,37 @@ def replayed_index(weighted: DataFrame) -> DataFrame:
     timeline = (
         per_load.groupBy("base_iso", "updated_at")
         .agg(F.min("date").alias("load_min_date"))
-        .withColumn("base_date", F.min("load_min_date").over(base_history))
+        .join(prior_periods, "base_iso", "left")
+        .withColumn(
+            "base_date", F.least(F.col("prior_base_date"), F.min("load_min_date").over(base_history))
+        )
     )
 
-    # As-of fill: on each (base, day), interleave that day's running baskets with the
-    # stamps at which it is the base date; running baskets sort first on a tie.
-    fill_order = Window.partitionBy("base_iso", "date").orderBy("updated_at", "_kind").rowsBetween(
+    # As-of fill: on each (base, day), interleave that day's baskets with the stamps at
+    # which it is the base date. A day's prior basket sorts first, then its running
+    # baskets; on a tie a running basket sorts before the stamp that reads it.
+    fill_order = Window.partitionBy("base_iso", "date").orderBy("_order", "updated_at", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    prior_base_baskets = prior_baskets.join(
+        prior_periods.select("base_iso", F.col("prior_base_date").alias("date")), ["base_iso", "date"], "left_semi"
+    )
     basket_marks = running.select(
-        "base_iso", "date", "updated_at", F.lit(0).alias("_kind"), "basket"
+        "base_iso", "date", F.lit(1).alias("_order"), "updated_at", F.lit(0).alias("_kind"), "basket"
+    ).unionByName(
+        prior_base_baskets.select(
+            "base_iso",
+            "date",
+            F.lit(0).alias("_order"),
+            F.lit(None).cast("timestamp").alias("updated_at"),
+            F.lit(0).alias("_kind"),
+            "basket",
+        )
     )
     base_marks = timeline.select(
         "base_iso",
         F.col("base_date").alias("date"),
+        F.lit(1).alias("_order"),
         "updated_at",
         F.lit(1).alias("_kind"),
         F.lit(None).cast("double").alias("basket"),
@@ -164,8 +218,19 @@ def replayed_index(weighted: DataFrame) -> DataFrame:
     events = running.join(base_values, ["base_iso", "updated_at"], "inner").withColumn(
         "rate", index_level(F.col("basket"), F.col("base_basket"))
     )
-    return events.groupBy("base_iso", "date").agg(
+    last = events.groupBy("base_iso", "date").agg(
         F.max_by("rate", "updated_at").alias("rate"),
         F.max_by("load_created_at", "updated_at").alias("created_at"),
         F.max("updated_at").alias("updated_at"),
-    ).select(*schemas.INDEX_COLUMNS)
+        F.max_by("basket", "updated_at").alias("basket"),
+    )
+    index_rows = last.select(*schemas.INDEX_COLUMNS)
+    baskets = last.select("base_iso", "date", "basket")
+    periods = timeline.groupBy("base_iso").agg(F.min("base_date").alias("base_date"))
+    return index_rows, baskets, periods
+
+
+def replayed_index(weighted: DataFrame) -> DataFrame:
+    """Index as daily incremental runs would have published it, from an empty index."""
+    index_rows, _, _ = replay_loads(weighted)
+    return index_rows

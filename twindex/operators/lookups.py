@@ -63,6 +63,12 @@ def _given(c: str) -> Column:
     return F.col(c).isNotNull()
 
 
+def _outcome(mode: str, status: int, detail: str | None = None) -> Column:
+    return F.struct(
+        F.lit(mode).alias("m"), F.lit(status).alias("s"), F.lit(detail).cast("string").alias("d")
+    )
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Classify each request as latest, range, point or error, with status and detail.
 
@@ -74,13 +80,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     latest = F.coalesce(F.col("latest"), F.lit(False))
     limit_bad = (limit < params.MIN_ROW_LIMIT) | (limit > params.MAX_ROW_LIMIT)
     outcome = (
-        F.when(latest, F.struct(F.lit("latest").alias("m"), F.lit(200).alias("s"), F.lit(None).cast("string").alias("d")))
-        .when(limit_bad, F.struct(F.lit("error"), F.lit(422), F.lit(None).cast("string")))
-        .when(has_date & (has_start | has_end), F.struct(F.lit("error"), F.lit(400), F.lit(params.MSG_DATE_WITH_RANGE)))
-        .when(has_start & has_end, F.struct(F.lit("range"), F.lit(200), F.lit(None).cast("string")))
-        .when(has_start | has_end, F.struct(F.lit("error"), F.lit(400), F.lit(params.MSG_BOUNDS_TOGETHER)))
-        .when(has_date, F.struct(F.lit("point"), F.lit(200), F.lit(None).cast("string")))
-        .otherwise(F.struct(F.lit("error"), F.lit(400), F.lit(params.MSG_INVALID)))
+        F.when(latest, _outcome("latest", 200))
+        .when(limit_bad, _outcome("error", 422))
+        .when(has_date & (has_start | has_end), _outcome("error", 400, params.MSG_DATE_WITH_RANGE))
+        .when(has_start & has_end, _outcome("range", 200))
+        .when(has_start | has_end, _outcome("error", 400, params.MSG_BOUNDS_TOGETHER))
+        .when(has_date, _outcome("point", 200))
+        .otherwise(_outcome("error", 400, params.MSG_INVALID))
     )
     return requests.select(
         "request_id",

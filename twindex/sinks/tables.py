@@ -71,20 +71,18 @@ def replace_unpartitioned(incoming: DataFrame, path: str) -> None:
 
 @dataclass(frozen=True)
 class Survivor:
-    """Order that picks the surviving incoming row among rows sharing a full key."""
+    """Order that picks the surviving incoming row among rows sharing a full key:
+    the greatest value of each named column in turn, NULL lowest."""
 
-    order: tuple[Column, ...]
+    columns: tuple[str, ...]
+
+    def order(self) -> list[Column]:
+        return [F.col(c).desc_nulls_last() for c in self.columns]
 
 
 # Greatest updated_at, then greatest rate (NULL lowest, NaN above all numbers);
 # created_at last, so that the choice never depends on arrival order.
-LATEST_STAMP = Survivor(
-    (
-        F.col("updated_at").desc_nulls_last(),
-        F.col("rate").desc_nulls_last(),
-        F.col("created_at").desc_nulls_last(),
-    )
-)
+LATEST_STAMP = Survivor(("updated_at", "rate", "created_at"))
 
 
 def survivors(incoming: DataFrame, keys: list[str], rule: Survivor = LATEST_STAMP) -> DataFrame:
@@ -97,7 +95,7 @@ def survivors(incoming: DataFrame, keys: list[str], rule: Survivor = LATEST_STAM
         full = full & F.col(k).isNotNull()
     keyed = incoming.where(full)
     unkeyed = incoming.where(~full)
-    order = Window.partitionBy(*keys).orderBy(*rule.order)
+    order = Window.partitionBy(*keys).orderBy(*rule.order())
     best = keyed.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
     return best.unionByName(unkeyed)
 
