@@ -53,5 +53,9 @@ MSG_BOUNDS_TOGETHER = "start and end must be provided together"
 MSG_INVALID = "invalid parameters"
 MSG_NO_DATA = "No data found"
 
+# Provider of daily rates, and the time a request may take before it counts as failed.
+PROVIDER_URL = "https://api.frankfurter.dev/v1"
+FETCH_TIMEOUT_SECONDS = 30.0
+
 # Largest row count of a side that jobs broadcast without a shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
