@@ -57,5 +57,9 @@ MSG_NO_DATA = "No data found"
 PROVIDER_URL = "https://api.frankfurter.dev/v1"
 FETCH_TIMEOUT_SECONDS = 30.0
 
+# Most landed files one streaming micro-batch takes; bounds a batch's size when a
+# backlog has built up, while a stream that keeps up takes what arrived.
+STREAM_FILES_PER_TRIGGER = 512
+
 # Largest row count of a side that jobs broadcast without a shuffle.
 BROADCAST_MAX_ROWS = 2_000_000

@@ -1,7 +1,8 @@
 """A live trade-weighted index kept current as rate loads stream in.
 
 The rates folder is read as a file stream; each micro-batch holds one or more
-loads (rows sharing an ``updated_at`` stamp). Every pair with a weighted row in the
+loads (rows sharing an ``updated_at`` stamp), or part of one when a load spans
+more files than a trigger takes. Every pair with a weighted row in the
 batch is recomputed from all rows received so far and upserted into the index;
 other pairs keep their values, and no row is dropped for being late.
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from twindex import schemas
+from twindex import params, schemas
 from twindex.operators import weighting
 from twindex.operators.index import replay_loads
 from twindex.session import join
@@ -40,6 +41,30 @@ def rates_stream(spark: SparkSession, loads_dir: str, files_per_trigger: int) ->
     )
 
 
+def _split_load_pairs(spark: SparkSession, weighted: DataFrame, index_path: str) -> DataFrame:
+    """Stored pairs last written by a load that this batch continues, as rows adding nothing.
+
+    A load can arrive over several micro-batches. Its pairs from earlier batches were
+    divided by the base value known then; if this batch's part of the load changes
+    that base value, they must be divided again. Each such pair comes back as a row
+    stamped with the load, a NULL rate and its stored ``created_at``, so the replay
+    recomputes it without changing its basket. The batch's stamps are few (one per
+    load), so they are filtered in the index scan.
+    """
+    loads = weighted.where(F.col("updated_at").isNotNull()).select("base_iso", "updated_at").distinct()
+    stamps = [r["updated_at"] for r in loads.select("updated_at").distinct().collect()]
+    stored = sink.read(spark, index_path).where(F.col("updated_at").isin(stamps))
+    return stored.join(loads, ["base_iso", "updated_at"], "left_semi").select(
+        "base_iso",
+        F.lit(None).cast("string").alias("to_iso"),
+        "date",
+        F.lit(None).cast("double").alias("rate"),
+        F.lit(None).cast("double").alias("weight"),
+        "created_at",
+        "updated_at",
+    )
+
+
 def index_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -55,6 +80,8 @@ def index_batch(
 
     def compute() -> dict[str, DataFrame]:
         weighted = weighting.weighted_rates(batch, weights, small_weights)
+        if table_exists(spark, index_path):
+            weighted = weighted.unionByName(_split_load_pairs(spark, weighted, index_path))
         prior_baskets = sink.read(spark, baskets_path) if table_exists(spark, baskets_path) else None
         prior_periods = spark.read.parquet(periods_path) if table_exists(spark, periods_path) else None
         index_rows, baskets, periods = replay_loads(weighted, prior_baskets, prior_periods)
@@ -77,7 +104,7 @@ def start_index(
     small_weights: bool,
     index_path: str,
     state_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = params.STREAM_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the live index over the rate loads landing in ``loads_dir``.

@@ -102,7 +102,7 @@ def start_ingest(
     landing_dir: str,
     rates_path: str,
     state_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = params.STREAM_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingestion stream from ``landing_dir`` into the table at ``rates_path``.
