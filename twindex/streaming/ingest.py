@@ -73,7 +73,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rates_pat
     quarantine_path = join(state_dir, "quarantine")
 
     def compute() -> dict[str, DataFrame]:
-        classified = payload_ops.classified(batch)
+        # Classified once, to the shared checkpoint folder: both results read it.
+        classified = payload_ops.classified(batch).checkpoint(eager=True)
         stamp = dt.datetime.now(params.UTC)
         rejected = payload_ops.quarantine(classified).withColumn("batch_id", F.lit(batch_id).cast("long"))
         rows = payload_ops.last_wins(payload_ops.parse(classified))
