@@ -13,19 +13,17 @@ from pyspark.sql import functions as F
 
 from twindex import schemas
 from twindex.functions.dates import instant_lit
-from twindex.operators.rebase import base_period, index_level, rebase
+from twindex.operators.rebase import index_level, rebased
 from twindex.operators.weighting import basket_with_stamps, product
 
 
-def full_index(weighted: DataFrame, small_bases: bool = True) -> DataFrame:
+def full_index(weighted: DataFrame) -> DataFrame:
     """Index of every dated (base, date), with the newest stamps of its rows.
 
-    One aggregation gives basket and stamps; the base period is aggregated from
-    the same shuffle output (Spark reuses the exchange) and broadcast back when the
-    bases are few.
+    One aggregation gives basket and stamps; the base value comes from a window
+    per base over those daily baskets, so the rates are read once.
     """
-    basket = basket_with_stamps(weighted)
-    return rebase(basket, base_period(basket), small_bases).select(*schemas.INDEX_COLUMNS)
+    return rebased(basket_with_stamps(weighted)).select(*schemas.INDEX_COLUMNS)
 
 
 def changed_dates(weighted: DataFrame, watermark: dt.datetime) -> DataFrame:
@@ -41,7 +39,7 @@ def changed_dates(weighted: DataFrame, watermark: dt.datetime) -> DataFrame:
     )
 
 
-def refreshed_pairs(weighted: DataFrame, watermark: dt.datetime, small_bases: bool = True) -> DataFrame:
+def refreshed_pairs(weighted: DataFrame, watermark: dt.datetime) -> DataFrame:
     """New index rows for the pairs changed since ``watermark``.
 
     The basket and the base value use every current weighted row, not only the
@@ -59,8 +57,7 @@ def refreshed_pairs(weighted: DataFrame, watermark: dt.datetime, small_bases: bo
             F.count_if(newer).alias("n_newer"),
         )
     )
-    changed = per_day.where(F.col("n_newer") > 0)
-    return rebase(changed, base_period(per_day), small_bases).select(*schemas.INDEX_COLUMNS)
+    return rebased(per_day).where(F.col("n_newer") > 0).select(*schemas.INDEX_COLUMNS)
 
 
 def upsert_pairs(stored: DataFrame, fresh: DataFrame) -> DataFrame:

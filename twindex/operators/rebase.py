@@ -1,19 +1,19 @@
 """Base period and rebasing of basket series to 100.
 
-The base date of a base currency is its earliest dated weighted day. The base
-period is found by a grouped ``min``/``min_by`` (map-side partial aggregation, one
-row per base) and attached to the daily baskets by an equi-join on the base,
-broadcast when the number of bases is proven small. A per-base window would pull
-every day of one base into one task; the join does not.
+The base date of a base currency is its earliest dated weighted day. Rebasing
+runs on the daily baskets, after the rates are aggregated: a window per base
+attaches the basket of its base date to every day. A base's window holds one
+row per calendar day it has, however many rates fed those days, so a base that
+holds most of the rates still gives a small group, and the rates are scanned and
+aggregated once for both the series and its base value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twindex import params
-from twindex.functions.sizing import maybe_broadcast
 
 
 def base_period(basket: DataFrame) -> DataFrame:
@@ -43,15 +43,16 @@ def index_level(basket: Column, base_basket: Column) -> Column:
     ).otherwise((basket / base_basket) * F.lit(params.INDEX_BASE_LEVEL))
 
 
-def rebase(basket: DataFrame, period: DataFrame, small_bases: bool = True) -> DataFrame:
-    """Attach each base's base basket to its dated baskets and compute ``rate``."""
-    dated = basket.where(F.col("date").isNotNull())
-    joined = dated.join(
-        maybe_broadcast(period.select("base_iso", "base_basket"), small_bases), "base_iso", "inner"
+def rebased(basket: DataFrame) -> DataFrame:
+    """Dated baskets with the ``base_basket`` of their base and the ``rate`` it gives."""
+    per_base = Window.partitionBy("base_iso")
+    return (
+        basket.where(F.col("date").isNotNull())
+        .withColumn("base_basket", F.min_by("basket", "date").over(per_base))
+        .withColumn("rate", index_level(F.col("basket"), F.col("base_basket")))
     )
-    return joined.withColumn("rate", index_level(F.col("basket"), F.col("base_basket")))
 
 
-def rebase_series(basket: DataFrame, small_bases: bool = True) -> DataFrame:
+def rebase_series(basket: DataFrame) -> DataFrame:
     """One row per dated (base, date) with the basket rebased to 100 at the base date."""
-    return rebase(basket, base_period(basket), small_bases).select("base_iso", "date", "rate")
+    return rebased(basket).select("base_iso", "date", "rate")

@@ -40,8 +40,8 @@ def base_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rebase_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each base's basket series rebased to 100 at its base date."""
-    weighted, small = _weighted(start(spark, tables_dir, "rebase_series"))
-    return rebase_ops.rebase_series(weighting.basket_value(weighted), small)
+    weighted, _ = _weighted(start(spark, tables_dir, "rebase_series"))
+    return rebase_ops.rebase_series(weighting.basket_value(weighted))
 
 
 def basket_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,9 +74,9 @@ def changed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh of the index: rebuild every base and day and replace the table."""
     run = start(spark, tables_dir, "twi")
-    weighted, small = _weighted(run)
+    weighted, _ = _weighted(run)
     path = run.path("index")
-    sink.replace(index_ops.full_index(weighted, small), path, schemas.INDEX_KEY)
+    sink.replace(index_ops.full_index(weighted), path, schemas.INDEX_KEY)
     return sink.read(spark, path).select(*schemas.INDEX_COLUMNS)
 
 
@@ -89,7 +89,7 @@ def refresh_index(run: Run, rates: DataFrame, weights: DataFrame, stored_index:
     small = run.small(weights)
     weighted = weighting.weighted_rates(rates, weights, small)
     watermark = index_watermark(stored_index)
-    fresh = index_ops.refreshed_pairs(weighted, watermark, small)
+    fresh = index_ops.refreshed_pairs(weighted, watermark)
     sink.append_first_load(run.spark, stored_index.select(*schemas.INDEX_COLUMNS), path, schemas.INDEX_KEY)
     sink.upsert(run.spark, fresh, path, schemas.INDEX_KEY)
     return sink.read(run.spark, path).select(*schemas.INDEX_COLUMNS)
@@ -106,8 +106,8 @@ def update_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published index values that are missing, stale or different from a full rebuild."""
     run = start(spark, tables_dir, "twi_drift")
-    weighted, small = _weighted(run)
-    return index_ops.drift(index_ops.full_index(weighted, small), run.table("published_index"))
+    weighted, _ = _weighted(run)
+    return index_ops.drift(index_ops.full_index(weighted), run.table("published_index"))
 
 
 def replay_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
