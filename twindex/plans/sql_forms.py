@@ -351,3 +351,38 @@ base_values AS (
 SELECT v.base_iso, v.date, (v.basket / b.base_basket) * 100.0 AS rate, v.created_at, v.u AS updated_at
 FROM pair_values v JOIN base_values b ON b.base_iso = v.base_iso AND b.t = v.u
 """
+
+
+def _count_of(statement: str) -> str:
+    return f"(SELECT count(*) FROM ({statement}) q)"
+
+
+_NULL_CHECKS = "\n".join(
+    f"    UNION ALL SELECT 'not_null.{table}.{col}', count(*) FILTER (WHERE {col} IS NULL) FROM {table}"
+    for table, cols in (
+        ("fx_rates", ("base_iso", "to_iso", "date", "rate", "created_at", "updated_at")),
+        ("basket_weights", ("base_iso", "to_iso", "weight")),
+    )
+    for col in cols
+)
+
+CHECK_REPORT = f"""
+WITH counts(unique_id, failures) AS (
+    SELECT 'unique_key.fx_rates', {_count_of(REPEATED_RATE_KEYS)}
+{_NULL_CHECKS}
+    UNION ALL SELECT 'no_future_dates.fx_rates.date', count(*) FILTER (WHERE date > DATE '2026-12-31') FROM fx_rates
+    UNION ALL SELECT 'accepted_values.basket_weights.base_iso',
+        (SELECT count(DISTINCT value) FROM ({CODES_NOT_ACCEPTED}) v WHERE column_name = 'base_iso')
+    UNION ALL SELECT 'accepted_values.basket_weights.to_iso',
+        (SELECT count(DISTINCT value) FROM ({CODES_NOT_ACCEPTED}) v WHERE column_name = 'to_iso')
+    UNION ALL SELECT 'accepted_range.basket_weights.weight', {_count_of(WEIGHTS_OUT_OF_RANGE)}
+    UNION ALL SELECT 'unique_key.basket_weights', {_count_of(REPEATED_WEIGHT_PAIRS)}
+    UNION ALL SELECT 'weights_sum.basket_weights', {_count_of(WEIGHT_TOTALS_OFF_TARGET)}
+)
+SELECT unique_id,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status,
+       failures,
+       CASE WHEN failures = 0 THEN NULL
+            ELSE 'Got ' || CAST(failures AS VARCHAR) || ' results, configured to fail if != 0' END AS message
+FROM counts
+"""
