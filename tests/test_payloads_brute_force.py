@@ -43,7 +43,7 @@ def _rate(x):
     return None
 
 
-def judge(status, body):
+def assess(status, body):
     """``(reason, parsed)``: the first failing reason, or None and (base, day, rates)."""
     if status is None or status != 200:
         return "http_status", None
@@ -77,20 +77,20 @@ def _plain(ts):
 def case(request, data_root):
     tables_dir = os.path.join(data_root, request.param)
     landed = _landed(tables_dir)
-    judged = {r["payload_id"]: judge(r["http_status"], r["body"]) for r in landed}
-    return tables_dir, landed, judged
+    assessed = {r["payload_id"]: assess(r["http_status"], r["body"]) for r in landed}
+    return tables_dir, landed, assessed
 
 
 def test_quarantine(spark, case):
-    tables_dir, _, judged = case
+    tables_dir, _, assessed = case
     got = {r.payload_id: r.reason for r in load_jobs.quarantine_payloads(spark, tables_dir).collect()}
-    assert got == {pid: reason for pid, (reason, _) in judged.items() if reason is not None}
+    assert got == {pid: reason for pid, (reason, _) in assessed.items() if reason is not None}
 
 
-def _parsed(landed, judged):
+def _parsed(landed, assessed):
     out = []
     for r in landed:
-        reason, parsed = judged[r["payload_id"]]
+        reason, parsed = assessed[r["payload_id"]]
         if reason is None:
             base, day, values = parsed
             for code, rate in values.items():
@@ -112,14 +112,14 @@ def _same_rows(got, want):
 
 
 def test_parse(spark, case):
-    tables_dir, landed, judged = case
+    tables_dir, landed, assessed = case
     got = [tuple(r) for r in load_jobs.parse_payloads(spark, tables_dir).collect()]
-    _same_rows(got, _parsed(landed, judged))
+    _same_rows(got, _parsed(landed, assessed))
 
 
-def _last_wins(landed, judged):
+def _last_wins(landed, assessed):
     best = {}
-    for pid, req_base, req_day, fetched, base, code, day, rate in _parsed(landed, judged):
+    for pid, req_base, req_day, fetched, base, code, day, rate in _parsed(landed, assessed):
         order = (fetched, req_day, pid)
         key = (base, code, day)
         if key not in best or order > best[key][0]:
@@ -128,30 +128,30 @@ def _last_wins(landed, judged):
 
 
 def test_dedupe_last_wins(spark, case):
-    tables_dir, landed, judged = case
+    tables_dir, landed, assessed = case
     got = [tuple(r) for r in load_jobs.dedupe_last_wins(spark, tables_dir).collect()]
-    _same_rows(got, _last_wins(landed, judged))
+    _same_rows(got, _last_wins(landed, assessed))
 
 
 def test_load_metrics(spark, case):
-    tables_dir, landed, judged = case
+    tables_dir, landed, assessed = case
     row = load_jobs.load_metrics(spark, tables_dir).collect()
     assert len(row) == 1
-    assert row[0].loaded_rows == len(_last_wins(landed, judged))
-    assert row[0].valid_payloads == sum(1 for reason, _ in judged.values() if reason is None)
-    assert row[0].quarantined == sum(1 for reason, _ in judged.values() if reason is not None)
+    assert row[0].loaded_rows == len(_last_wins(landed, assessed))
+    assert row[0].valid_payloads == sum(1 for reason, _ in assessed.values() if reason is None)
+    assert row[0].quarantined == sum(1 for reason, _ in assessed.values() if reason is not None)
 
 
 def test_retry_requests(spark, case):
-    tables_dir, landed, judged = case
+    tables_dir, landed, assessed = case
     pairs = defaultdict(list)
     for r in landed:
         pairs[(r["request_base"], r["request_date"])].append(r)
     want = []
     for (base, day), rows in pairs.items():
-        if any(judged[r["payload_id"]][0] is None for r in rows):
+        if any(assessed[r["payload_id"]][0] is None for r in rows):
             continue
         last = max(rows, key=lambda r: (r["fetched_at"], r["payload_id"]))
-        want.append((base, day, len(rows), _plain(last["fetched_at"]), judged[last["payload_id"]][0]))
+        want.append((base, day, len(rows), _plain(last["fetched_at"]), assessed[last["payload_id"]][0]))
     got = [tuple(r) for r in load_jobs.retry_requests(spark, tables_dir).collect()]
     _same_rows(got, want)

@@ -170,7 +170,7 @@ both_sides AS (
            p.base_iso IS NOT NULL AS has_p, r.base_iso IS NOT NULL AS has_r
     FROM published_index p FULL OUTER JOIN rebuilt r ON p.base_iso = r.base_iso AND p.date = r.date
 ),
-judged AS (
+compared AS (
     SELECT *,
         CASE
             WHEN NOT has_p THEN 'missing'
@@ -181,7 +181,7 @@ judged AS (
         END AS status
     FROM both_sides
 )
-SELECT base_iso, date, published, rebuilt, status FROM judged WHERE status IS NOT NULL
+SELECT base_iso, date, published, rebuilt, status FROM compared WHERE status IS NOT NULL
 """
 
 LATEST_PER_BASE = """
