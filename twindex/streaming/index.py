@@ -1,6 +1,8 @@
 """A live trade-weighted index kept current as rate loads stream in.
 
-The rates folder is read as a file stream; each micro-batch holds one or more
+The input is an append-only folder of rate loads, each load's rows appended
+once (not a stored table that upserts rewrite, whose rewritten files would
+bring old rows back). It is read as a file stream; each micro-batch holds one or more
 loads (rows sharing an ``updated_at`` stamp), or part of one when a load spans
 more files than a trigger takes. Every pair with a weighted row in the
 batch is recomputed from all rows received so far and upserted into the index;
