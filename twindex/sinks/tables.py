@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twindex import params
-from twindex.functions.sizing import fits_broadcast, maybe_broadcast
+from twindex.functions.sizing import maybe_broadcast
 from twindex.sources.tables import read_stored, table_exists
 
 PARTITION = "month"
@@ -141,7 +141,8 @@ def upsert(
     if None in months:
         touched = touched | F.col(PARTITION).isNull()
     slice_ = read_stored(spark, path).where(touched)
-    small = fits_broadcast(batch.select(*keys), params.BROADCAST_MAX_ROWS)
+    # The batch's row count bounds its distinct keys, so it is the size check.
+    small = written <= params.BROADCAST_MAX_ROWS
     merged = merge_rows(slice_, batch, keys, small)
     (
         _clustered(merged, keys)
