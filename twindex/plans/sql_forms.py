@@ -386,3 +386,90 @@ SELECT unique_id,
             ELSE 'Got ' || CAST(failures AS VARCHAR) || ' results, configured to fail if != 0' END AS message
 FROM counts
 """
+
+
+# Landed responses, each payload_id once, with the first failing reason (NULL when
+# valid), and the quoted entries of every response whose rates are an object.
+_CLASSIFIED = r"""
+landed AS (
+    SELECT * FROM rate_payloads QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY fetched_at) = 1
+),
+parsable AS (
+    SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN body END AS doc FROM landed
+),
+shaped AS (
+    SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS is_object FROM parsable
+),
+fields AS (
+    SELECT *,
+        json_type(doc, '$.base') AS base_type,
+        CASE WHEN json_type(doc, '$.date') = 'VARCHAR' THEN json_extract_string(doc, '$.date') END AS date_text,
+        json_type(doc, '$.rates') AS rates_type
+    FROM shaped
+),
+entries AS (
+    SELECT payload_id, e['key'] AS to_iso, e['value'] AS v FROM (
+        SELECT payload_id,
+               unnest(map_entries(json_transform(json_extract(doc, '$.rates'), '"MAP(VARCHAR, JSON)"'))) AS e
+        FROM fields WHERE is_object AND rates_type = 'OBJECT'
+    ) m
+),
+typed_entries AS (
+    SELECT payload_id, to_iso,
+        CASE WHEN v IS NULL THEN false
+             WHEN json_type(v) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN true
+             WHEN json_type(v) = 'VARCHAR' THEN regexp_full_match(json_extract_string(v, '$'),
+                 '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+             ELSE false END AS ok,
+        TRY_CAST(json_extract_string(v, '$') AS DOUBLE) AS rate
+    FROM entries
+),
+bad_entries AS (SELECT DISTINCT payload_id FROM typed_entries WHERE NOT ok),
+classified AS (
+    SELECT f.*,
+        CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_status'
+             WHEN NOT is_object THEN 'unparsable'
+             WHEN base_type IS DISTINCT FROM 'VARCHAR'
+               OR NOT coalesce(regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false)
+               OR try_strptime(date_text, '%Y-%m-%d') IS NULL
+               OR rates_type IS DISTINCT FROM 'OBJECT' THEN 'missing_field'
+             WHEN payload_id IN (SELECT payload_id FROM bad_entries) THEN 'bad_rate'
+        END AS reason
+    FROM fields f
+),
+parsed AS (
+    SELECT c.payload_id, c.request_base, c.request_date, c.fetched_at,
+           json_extract_string(c.doc, '$.base') AS base_iso, t.to_iso,
+           CAST(c.date_text AS DATE) AS date, t.rate
+    FROM classified c JOIN typed_entries t ON t.payload_id = c.payload_id
+    WHERE c.reason IS NULL
+),
+last_wins AS (
+    SELECT * FROM parsed QUALIFY row_number() OVER (
+        PARTITION BY base_iso, to_iso, date ORDER BY fetched_at DESC, request_date DESC, payload_id DESC
+    ) = 1
+)"""
+
+QUARANTINED_PAYLOADS = "WITH" + _CLASSIFIED + "\nSELECT payload_id, reason FROM classified WHERE reason IS NOT NULL"
+
+PARSED_PAYLOADS = "WITH" + _CLASSIFIED + """
+SELECT payload_id, request_base, request_date, fetched_at, base_iso, to_iso, date, rate FROM parsed"""
+
+LAST_WINS_RATES = "WITH" + _CLASSIFIED + "\nSELECT base_iso, to_iso, date, rate, payload_id FROM last_wins"
+
+LOAD_COUNTS = "WITH" + _CLASSIFIED + """
+SELECT (SELECT count(*) FROM last_wins) AS loaded_rows,
+       (SELECT count(*) FROM classified WHERE reason IS NULL) AS valid_payloads,
+       (SELECT count(*) FROM classified WHERE reason IS NOT NULL) AS quarantined"""
+
+RETRY_LIST = "WITH" + _CLASSIFIED + """
+SELECT request_base, request_date, count(*) AS attempts, max(fetched_at) AS last_fetched_at,
+       arg_max(reason, (fetched_at, payload_id)) AS last_reason
+FROM classified
+GROUP BY request_base, request_date
+HAVING count(*) FILTER (WHERE reason IS NULL) = 0"""
+
+QUARANTINING_LOAD = _upsert("WITH" + _CLASSIFIED + """
+SELECT base_iso, to_iso, date, rate,
+       TIMESTAMPTZ '2026-12-31 18:00:00+00' AS created_at, TIMESTAMPTZ '2026-12-31 18:00:00+00' AS updated_at
+FROM last_wins""")
