@@ -7,13 +7,17 @@ check the other. The run instant is 2026-12-31 18:00:00 UTC, so the run date and
 the publication end are both 2026-12-31.
 """
 
-_WEIGHTED = """
+def _weighted_over(rates: str) -> str:
+    return f"""
 weighted AS (
     SELECT r.base_iso, r.to_iso, r.date, r.rate, w.weight, r.created_at, r.updated_at
-    FROM fx_rates r JOIN basket_weights w ON r.base_iso = w.base_iso AND r.to_iso = w.to_iso
+    FROM {rates} r JOIN basket_weights w ON r.base_iso = w.base_iso AND r.to_iso = w.to_iso
 )"""
 
-_BASKET = _WEIGHTED + """,
+
+_WEIGHTED = _weighted_over("fx_rates")
+
+_BASKET_OF_WEIGHTED = """,
 basket AS (
     SELECT base_iso, date, sum(rate * weight) AS basket,
            max(created_at) AS created_at, max(updated_at) AS updated_at
@@ -25,6 +29,8 @@ base AS (
     FROM first_day f JOIN basket b ON b.base_iso = f.base_iso AND b.date = f.base_date
 )"""
 
+_BASKET = _WEIGHTED + _BASKET_OF_WEIGHTED
+
 NULL_COUNTS = """
 SELECT table_name, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM (
@@ -123,7 +129,7 @@ changed AS (
 
 CHANGED_INDEX_DATES = "WITH" + _WEIGHTED + _CHANGED + "\nSELECT * FROM changed"
 
-INCREMENTALLY_UPDATED_INDEX = "WITH" + _BASKET + _CHANGED + """,
+_FRESH_PAIRS_UPSERTED = """,
 fresh AS (
     SELECT c.base_iso, c.date, (k.basket / b.base_basket) * 100.0 AS rate, c.created_at, c.updated_at
     FROM changed c
@@ -136,6 +142,8 @@ UNION ALL
 SELECT * FROM fresh
 """
 
+INCREMENTALLY_UPDATED_INDEX = "WITH" + _BASKET + _CHANGED + _FRESH_PAIRS_UPSERTED
+
 INCOMPLETE_BASKETS = "WITH" + _WEIGHTED + """,
 present AS (SELECT DISTINCT base_iso, date, to_iso FROM weighted WHERE date IS NOT NULL),
 days AS (SELECT DISTINCT base_iso, date FROM present),
@@ -473,3 +481,10 @@ QUARANTINING_LOAD = _upsert("WITH" + _CLASSIFIED + """
 SELECT base_iso, to_iso, date, rate,
        TIMESTAMPTZ '2026-12-31 18:00:00+00' AS created_at, TIMESTAMPTZ '2026-12-31 18:00:00+00' AS updated_at
 FROM last_wins""")
+
+# The daily run: the staging rates after the quarantining load are published as
+# they are, and the stored index is updated incrementally over them.
+DAILY_INDEX = (
+    "WITH staged AS (" + QUARANTINING_LOAD + "),"
+    + _weighted_over("staged") + _BASKET_OF_WEIGHTED + _CHANGED + _FRESH_PAIRS_UPSERTED
+)
