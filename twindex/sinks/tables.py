@@ -130,12 +130,15 @@ def upsert(
     batch = survivors(incoming, keys, rule).withColumn(PARTITION, month_of())
     if checkpoint_batch:
         batch = batch.checkpoint(eager=True)
-    written = batch.count()
+    # One row per touched month (a handful per load), giving the row count as well.
+    counts = batch.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows")).collect()
+    per_month = {r[PARTITION]: r["rows"] for r in counts}
+    written = sum(per_month.values())
     if not table_exists(spark, path):
         _write(batch.drop(PARTITION), path, keys, "append")
         return written
 
-    months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+    months = list(per_month)
     dated = [m for m in months if m is not None]
     touched = F.col(PARTITION).isin(dated) if dated else F.lit(False)
     if None in months:
