@@ -54,7 +54,8 @@ def test_streamed_ingest_equals_one_batch_load(spark, scratch):
             if pid % 7 == 0:
                 body = body[:-5]  # truncated, so quarantined
             payloads.append((pid, base, day, "USD,JPY", fetched, 200, body))
-    payloads.append(payloads[3])  # the same response landed twice
+    payloads.append(payloads[3])  # the same valid response landed twice, in both halves
+    payloads.append(payloads[6])  # the same invalid response landed twice, in both halves
     stored = [("EUR", "CHF", DAYS[0], 0.9, dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 1))]
     rates_path, state, landing = f"{scratch}/rates", f"{scratch}/state", f"{scratch}/landing"
     sink.append_first_load(spark, spark.createDataFrame(stored, schemas.RATES), rates_path, schemas.RATE_KEY)
@@ -71,8 +72,8 @@ def test_streamed_ingest_equals_one_batch_load(spark, scratch):
     batch = ops.last_wins(ops.parse(ops.classified(spark.createDataFrame(payloads, schemas.PAYLOADS))))
     want = sorted([tuple(r) for r in batch.select(cols).collect()] + [s[:4] for s in stored])
     assert got == want
-    rejected = live_ingest.quarantine_table(spark, state).select("payload_id").distinct().count()
-    assert rejected == len([p for p in payloads[:-1] if p[0] % 7 == 0])
+    rejected = live_ingest.quarantine_table(spark, state).count()
+    assert rejected == len({p[0] for p in payloads if p[0] % 7 == 0})
 
 
 def test_live_index_equals_load_replay(spark, scratch):

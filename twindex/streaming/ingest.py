@@ -1,17 +1,20 @@
 """Continuous ingestion of landed provider responses into the stored rates table.
 
-The landing folder is read as a file stream with the declared payload schema. A
-stateful ``dropDuplicates`` on ``payload_id`` (kept in the query's checkpoint)
-lets every response through once, however often it lands. Each micro-batch is
-classified on the JVM, its invalid responses go to the quarantine table, and its
-rates, reduced to the latest fetched value per key, are upserted into the stored
-table.
+The landing folder is read as a file stream with the declared payload schema.
+Each micro-batch is classified on the JVM, its invalid responses go to the
+quarantine table, and its rates, reduced to the latest fetched value per key, are
+upserted into the stored table.
 
 Which value of a key wins never depends on how responses are split into batches:
 a versions table keeps, per stored key, the (fetched_at, request_date, payload_id)
 of the response that wrote it, and a batch row replaces the stored row only when
 its version is greater. The result therefore equals one batch load of every
 response, in whatever order or grouping the files arrive.
+
+A response that lands again needs no streaming state to be ignored: its copy is
+exact, so its version equals the stored one and replaces nothing, and the
+quarantine table is read one row per ``payload_id``. The stream therefore keeps
+no state that grows with the number of responses ever landed.
 """
 
 from __future__ import annotations
@@ -43,12 +46,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int) -> DataFrame:
-    """Landed responses as a stream with the declared schema, each ``payload_id`` once."""
+    """Landed responses as a stream with the declared schema."""
     return (
         spark.readStream.schema(schemas.PAYLOADS)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
-        .dropDuplicates(["payload_id"])
     )
 
 
@@ -68,7 +70,7 @@ def _newer(rows: DataFrame, versions_path: str, spark: SparkSession) -> DataFram
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rates_path: str, state_dir: str) -> None:
-    """Load one micro-batch of distinct responses exactly once."""
+    """Load one micro-batch of landed responses exactly once."""
     versions_path = join(state_dir, "versions")
     quarantine_path = join(state_dir, "quarantine")
 
@@ -113,7 +115,6 @@ def start_ingest(
     last committed batch. ``available_now`` processes what has landed and stops;
     otherwise the query keeps running.
     """
-    use_rocksdb_state(spark)
     stream = landed_stream(spark, landing_dir, files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(
@@ -127,5 +128,10 @@ def start_ingest(
 
 
 def quarantine_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The quarantined responses the stream has set aside: ``payload_id, reason``."""
-    return spark.read.parquet(join(state_dir, "quarantine")).select("payload_id", "reason")
+    """The quarantined responses the stream has set aside: ``payload_id, reason``.
+
+    A response that landed in several batches was set aside by each; its copies
+    are exact, so one row per ``payload_id`` is kept.
+    """
+    stored = spark.read.parquet(join(state_dir, "quarantine"))
+    return stored.select("payload_id", "reason").dropDuplicates(["payload_id"])
