@@ -1,6 +1,7 @@
 """The two streams on small hand-built loads, one file per micro-batch and stopped
-once midway: the streamed ingest equals one batch load of every response, and the
-live index equals a replay of the loads in stamp order. Every response body below
+once midway: the streamed ingest equals one batch load of every response, whatever
+order the responses land in and however often, and the live index equals a replay
+of the loads in stamp order. Every response body below
 is made up for the test."""
 
 from __future__ import annotations
@@ -42,8 +43,7 @@ def _body(base, day, rates):
     return f'{{"amount":1.0,"base":"{base}","date":"{day.isoformat()}","rates":{{{inner}}}}}'
 
 
-def test_streamed_ingest_equals_one_batch_load(spark, scratch):
-    rnd = random.Random(7)
+def _responses(rnd):
     payloads, pid = [], 0
     for hours in range(0, 72, 6):
         fetched = dt.datetime(2026, 3, 10) + dt.timedelta(hours=hours)
@@ -54,11 +54,32 @@ def test_streamed_ingest_equals_one_batch_load(spark, scratch):
             if pid % 7 == 0:
                 body = body[:-5]  # truncated, so quarantined
             payloads.append((pid, base, day, "USD,JPY", fetched, 200, body))
+    return payloads
+
+
+def _stored_rates(spark, rates_path):
+    stored = [("EUR", "CHF", DAYS[0], 0.9, dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 1))]
+    sink.append_first_load(spark, spark.createDataFrame(stored, schemas.RATES), rates_path, schemas.RATE_KEY)
+    return stored
+
+
+def _one_batch_load(spark, payloads, stored):
+    cols = ["base_iso", "to_iso", "date", "rate"]
+    batch = ops.last_wins(ops.parse(ops.classified(spark.createDataFrame(payloads, schemas.PAYLOADS))))
+    return sorted([tuple(r) for r in batch.select(cols).collect()] + [s[:4] for s in stored])
+
+
+def _stored(spark, rates_path):
+    cols = ["base_iso", "to_iso", "date", "rate"]
+    return sorted(tuple(r) for r in sink.read(spark, rates_path).select(cols).collect())
+
+
+def test_streamed_ingest_equals_one_batch_load(spark, scratch):
+    payloads = _responses(random.Random(7))
     payloads.append(payloads[3])  # the same valid response landed twice, in both halves
     payloads.append(payloads[6])  # the same invalid response landed twice, in both halves
-    stored = [("EUR", "CHF", DAYS[0], 0.9, dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 1))]
     rates_path, state, landing = f"{scratch}/rates", f"{scratch}/state", f"{scratch}/landing"
-    sink.append_first_load(spark, spark.createDataFrame(stored, schemas.RATES), rates_path, schemas.RATE_KEY)
+    stored = _stored_rates(spark, rates_path)
 
     half = len(payloads) // 2
     start = lambda: live_ingest.start_ingest(spark, landing, rates_path, state, files_per_trigger=1)
@@ -67,15 +88,27 @@ def test_streamed_ingest_equals_one_batch_load(spark, scratch):
     _land(spark, payloads[half:], schemas.PAYLOADS, landing, 3)
     _run(start)
 
-    cols = ["base_iso", "to_iso", "date", "rate"]
-    got = sorted(tuple(r) for r in sink.read(spark, rates_path).select(cols).collect())
-    batch = ops.last_wins(ops.parse(ops.classified(spark.createDataFrame(payloads, schemas.PAYLOADS))))
-    want = sorted([tuple(r) for r in batch.select(cols).collect()] + [s[:4] for s in stored])
-    assert got == want
+    assert _stored(spark, rates_path) == _one_batch_load(spark, payloads, stored)
     rejected = live_ingest.quarantine_table(spark, state).count()
     assert rejected == len({p[0] for p in payloads if p[0] % 7 == 0})
 
 
+def test_streamed_ingest_ignores_arrival_order(spark, scratch):
+    payloads = _responses(random.Random(13))
+    rates_path, state, landing = f"{scratch}/rates", f"{scratch}/state", f"{scratch}/landing"
+    stored = _stored_rates(spark, rates_path)
+
+    newest_first = sorted(payloads, key=lambda p: p[4], reverse=True)
+    start = lambda: live_ingest.start_ingest(spark, landing, rates_path, state, files_per_trigger=1)
+    for part in (newest_first[:8], newest_first[8:16], newest_first[16:]):
+        _land(spark, part, schemas.PAYLOADS, landing, 2)
+        _run(start)
+    _land(spark, newest_first[:4], schemas.PAYLOADS, landing, 1)  # the newest responses again
+    _run(start)
+
+    assert _stored(spark, rates_path) == _one_batch_load(spark, payloads, stored)
+
+
 def test_live_index_equals_load_replay(spark, scratch):
     rnd = random.Random(11)
     loads = []
