@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from twindex import session
 
@@ -42,3 +43,8 @@ def thinned(df: DataFrame, key: str, at_most: int) -> DataFrame:
         return df
     share = int(at_most / n * 2**31)
     return df.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(2**31)) < share)
+
+
+def extended(df: DataFrame, *names: str) -> T.StructType:
+    """The schema of ``df`` followed by new columns of doubles."""
+    return T.StructType([*df.schema.fields, *(T.StructField(n, T.DoubleType()) for n in names)])
