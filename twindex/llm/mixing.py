@@ -101,12 +101,15 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int
         ),
         folder, "probabilities",
     )
-    same_cell = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
-    draw = F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit(seed)), 11) / F.lit(2.0**53)
+    same_cell = [docs[m].eqNullSafe(chances[f"cell_{m}"]) for m in MARGINS]
+    weightless = docs["tokens"] == 0
+    chance = F.when(weightless, 1.0).otherwise(chances["probability"])
+    draw = F.xxhash64(F.coalesce(docs["doc_id"], F.xxhash64(docs["text"])), F.lit(seed))
     return docs.join(chances, same_cell, "left").select(
-        *kept, "topic", "tokens",
-        F.when(F.col("tokens") > 0, F.col("probability")).otherwise(1.0).alias("probability"),
-    ).withColumn("chosen", draw < F.col("probability"))
+        *(docs[c] for c in [*kept, "topic", "tokens"]),
+        chance.alias("probability"),
+        (F.shiftrightunsigned(draw, 11) / F.lit(2.0**53) < chance).alias("chosen"),
+    )
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
