@@ -1,8 +1,7 @@
 """Size-checked broadcasting.
 
-A side is broadcast only after counting that it holds at most ``max_rows`` rows;
-the count stops at ``max_rows + 1``, so checking a large side costs at most that
-many rows. Beyond the bound the side is joined by a shuffle, where adaptive
+A side is broadcast only after counting that it holds at most ``max_rows`` rows; each
+task counts its own, and only the counts meet. Beyond the bound the side is joined by a shuffle, where adaptive
 execution splits skewed partitions.
 """
 
@@ -16,12 +15,7 @@ from twindex import params
 
 def fits_broadcast(df: DataFrame, max_rows: int = params.BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = params.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven at most ``max_rows``."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return df.count() <= max_rows
 
 
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:

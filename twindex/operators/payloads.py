@@ -21,14 +21,13 @@ PARSED_COLUMNS = [
 ]
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per ``payload_id``; rows landed twice under one id are copies."""
-    return payloads.select(*schemas.PAYLOAD_COLUMNS).dropDuplicates(["payload_id"])
-
-
 def classified(payloads: DataFrame) -> DataFrame:
-    """Distinct responses with their first failing reason (NULL when valid)."""
-    return classify(distinct_payloads(payloads))
+    """One row per ``payload_id`` with the first failing reason (NULL when valid).
+
+    Rows landed twice under one id are copies. They are dropped after parsing, so that
+    no response body is shuffled.
+    """
+    return classify(payloads.select(*schemas.PAYLOAD_COLUMNS)).drop("body").dropDuplicates(["payload_id"])
 
 
 def quarantine(classified_payloads: DataFrame) -> DataFrame:

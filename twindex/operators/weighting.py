@@ -20,7 +20,7 @@ from twindex.functions.sizing import maybe_broadcast
 WEIGHTED_COLUMNS = ["base_iso", "to_iso", "date", "rate", "weight", "created_at", "updated_at"]
 
 
-def weighted_rates(rates: DataFrame, weights: DataFrame, small_weights: bool = True) -> DataFrame:
+def weighted_rates(rates: DataFrame, weights: DataFrame, small_weights: bool = False) -> DataFrame:
     """Inner join of rates with weight lines on the exact base and quoted code.
 
     A repeated rate row or weight line repeats the output; NULL codes match nothing.
@@ -81,7 +81,7 @@ def basket_contributions(weighted: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_baskets(weighted: DataFrame, weights: DataFrame, small_weights: bool = True) -> DataFrame:
+def incomplete_baskets(weighted: DataFrame, weights: DataFrame, small_weights: bool = False) -> DataFrame:
     """Dated baskets that lack at least one of the base's weighted currencies.
 
     Expected codes are the distinct non-NULL quoted codes of the base's weight lines;

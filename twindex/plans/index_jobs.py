@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +59,13 @@ def incomplete_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weighting.incomplete_baskets(weighted, run.weights(), small)
 
 
-def index_watermark(index: DataFrame) -> object:
+def index_watermark(index: DataFrame) -> dt.datetime:
     """Greatest ``updated_at`` of an index or rates table, or the 1900 floor if none."""
-    row = index.agg(F.max("updated_at").alias("w")).first()
-    value = row["w"] if row else None
-    return value if value is not None else params.WATERMARK_FLOOR
+    # As a number, since a collected timestamp takes on the time zone of the driver's host.
+    micros = index.agg(F.unix_micros(F.max("updated_at"))).first()[0]
+    if micros is None:
+        return params.WATERMARK_FLOOR
+    return dt.datetime(1970, 1, 1, tzinfo=params.UTC) + dt.timedelta(microseconds=micros)
 
 
 def changed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

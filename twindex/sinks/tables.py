@@ -1,23 +1,31 @@
 """Stored tables on Parquet, partitioned by the month of their ``date``.
 
-The month is part of every stored key, so a row never changes partition. An upsert
-reads and rewrites only the months its batch touches (dynamic partition overwrite),
-leaving every other partition and every row in it untouched; the job commits all
-touched partitions together or none of them. Files are range-clustered by month,
-base and currency, so each month gets a few balanced files whose Parquet statistics
-let later scans skip row groups by base.
+Every write goes to a folder of its own, and a table switches to it by one small pointer
+file, written last. It names, for each month, the write that holds its rows. Readers
+therefore see a table before a write or after it, never in between, and a job that
+stops half-way leaves the table as it was. Folders that the pointer no longer names are
+left for readers that still use them; nothing reads them otherwise.
+
+The month is part of every stored key, so a row never changes partition, and an upsert reads
+and rewrites only the months its batch touches. Files are range-clustered by month, base
+and currency, so that later scans can skip row groups by base.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from twindex import params
 from twindex.functions.sizing import maybe_broadcast
-from twindex.sources.tables import read_stored, table_exists
+from twindex.session import join
+from twindex.sources.tables import months_in, read_pointer, read_stored, stored_exists, write_pointer
 
 PARTITION = "month"
 
@@ -32,14 +40,22 @@ def _clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartitionByRange(*cluster).sortWithinPartitions(*cluster, "date")
 
 
-def _write(df: DataFrame, path: str, keys: list[str], mode: str) -> None:
-    (
-        _clustered(df.withColumn(PARTITION, month_of()), keys)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+def _write(df: DataFrame, path: str, keys: list[str], held: dict | None = None) -> None:
+    """Write ``df`` (with its month) and switch the table to it and to what ``held``, an
+    earlier pointer, says of other months and columns."""
+    spark, write = df.sparkSession, f"write={uuid.uuid4().hex}"
+    _clustered(df, keys).write.partitionBy(PARTITION).parquet(join(path, write))
+    months = {m: write for m in months_in(spark, join(path, write))}
+    fields = {f.name: f for f in df.schema.fields if f.name != PARTITION}
+    if held:
+        months = held["months"] | months
+        fields = {f.name: f for f in T.StructType.fromJson(held["schema"]).fields} | fields
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields.values()])
+    write_pointer(spark, path, {"schema": schema.jsonValue(), "months": months})
+
+
+def _dated(df: DataFrame) -> DataFrame:
+    return df.withColumn(PARTITION, month_of())
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -53,15 +69,15 @@ def append_first_load(spark: SparkSession, incoming: DataFrame, path: str, keys:
     Every incoming row is appended unchanged, repeats and NULLs included, since there
     is nothing to merge with. Returns False, writing nothing, when the table exists.
     """
-    if table_exists(spark, path):
+    if stored_exists(spark, path):
         return False
-    _write(incoming, path, keys, "append")
+    _write(_dated(incoming), path, keys)
     return True
 
 
 def replace(incoming: DataFrame, path: str, keys: list[str]) -> None:
-    """Rewrite the whole table at ``path`` from ``incoming`` (full refresh)."""
-    _write(incoming, path, keys, "overwrite")
+    """Replace the whole table at ``path`` by ``incoming``; months it lacks are gone."""
+    _write(_dated(incoming), path, keys)
 
 
 def replace_unpartitioned(incoming: DataFrame, path: str) -> None:
@@ -101,14 +117,20 @@ def survivors(incoming: DataFrame, keys: list[str], rule: Survivor = LATEST_STAM
 
 
 def merge_rows(target: DataFrame, batch: DataFrame, keys: list[str], small_batch: bool) -> DataFrame:
-    """Target rows whose key equals no batch key, plus every batch row.
+    """Target rows whose key equals no batch key, plus the batch rows.
 
-    Target rows with a NULL key never match and stay, repeats included. Columns new
-    in either side are added, NULL in the other.
+    Rows with a NULL key match no key: the target's stay, repeats included, and the batch's
+    are added unless the target has them already, so that merging a batch again changes
+    nothing. Columns new in either side are added, NULL in the other.
     """
     batch_keys = batch.select(*keys).dropna().dropDuplicates()
     kept = target.join(maybe_broadcast(batch_keys, small_batch), keys, "left_anti")
-    return kept.unionByName(batch, allowMissingColumns=True)
+    unkeyed = functools.reduce(operator.or_, [F.col(k).isNull() for k in keys])
+    known = target.where(unkeyed).select(
+        *(F.col(f.name) if f.name in target.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema)
+    )
+    added = batch.where(~unkeyed).unionByName(batch.where(unkeyed).exceptAll(known))
+    return kept.unionByName(added, allowMissingColumns=True)
 
 
 def upsert(
@@ -134,24 +156,14 @@ def upsert(
     counts = batch.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows")).collect()
     per_month = {r[PARTITION]: r["rows"] for r in counts}
     written = sum(per_month.values())
-    if not table_exists(spark, path):
-        _write(batch.drop(PARTITION), path, keys, "append")
+    held = read_pointer(spark, path)
+    if held is None:
+        _write(batch, path, keys)
         return written
-
-    months = list(per_month)
-    dated = [m for m in months if m is not None]
-    touched = F.col(PARTITION).isin(dated) if dated else F.lit(False)
-    if None in months:
-        touched = touched | F.col(PARTITION).isNull()
-    slice_ = read_stored(spark, path).where(touched)
+    if not written:
+        return 0
     # The batch's row count bounds its distinct keys, so it is the size check.
     small = written <= params.BROADCAST_MAX_ROWS
-    merged = merge_rows(slice_, batch, keys, small)
-    (
-        _clustered(merged, keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+    merged = merge_rows(read_stored(spark, path, list(per_month)), batch, keys, small)
+    _write(merged, path, keys, held)
     return written

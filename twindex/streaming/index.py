@@ -26,7 +26,7 @@ from twindex.operators import weighting
 from twindex.operators.index import replay_loads
 from twindex.session import join
 from twindex.sinks import tables as sink
-from twindex.sources.tables import table_exists
+from twindex.sources.tables import stored_exists, table_exists
 from twindex.streaming.commits import run_batch
 from twindex.streaming.ingest import use_rocksdb_state
 
@@ -82,9 +82,9 @@ def index_batch(
 
     def compute() -> dict[str, DataFrame]:
         weighted = weighting.weighted_rates(batch, weights, small_weights)
-        if table_exists(spark, index_path):
+        if stored_exists(spark, index_path):
             weighted = weighted.unionByName(_split_load_pairs(spark, weighted, index_path))
-        prior_baskets = sink.read(spark, baskets_path) if table_exists(spark, baskets_path) else None
+        prior_baskets = sink.read(spark, baskets_path) if stored_exists(spark, baskets_path) else None
         prior_periods = spark.read.parquet(periods_path) if table_exists(spark, periods_path) else None
         index_rows, baskets, periods = replay_loads(weighted, prior_baskets, prior_periods)
         if prior_periods is not None:

@@ -30,7 +30,7 @@ from twindex.functions.dates import instant_lit
 from twindex.operators import payloads as payload_ops
 from twindex.session import join
 from twindex.sinks import tables as sink
-from twindex.sources.tables import table_exists
+from twindex.sources.tables import read_stored, stored_exists
 from twindex.streaming.commits import run_batch
 
 VERSION = ["fetched_at", "request_date", "payload_id"]
@@ -56,10 +56,11 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int)
 
 def _newer(rows: DataFrame, versions_path: str, spark: SparkSession) -> DataFrame:
     """Batch rows whose version beats the stored version of their key, if any."""
-    if not table_exists(spark, versions_path):
+    if not stored_exists(spark, versions_path):
         return rows
     keyed = [sink.PARTITION, *schemas.RATE_KEY]
-    stored = sink.read_stored(spark, versions_path).select(
+    months = [r[0] for r in rows.select(sink.month_of()).distinct().collect()]  # a few, and no others are read
+    stored = read_stored(spark, versions_path, months).select(
         *keyed, F.struct(*VERSION).alias("_stored")
     )
     with_month = rows.withColumn(sink.PARTITION, sink.month_of())
