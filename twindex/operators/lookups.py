@@ -34,10 +34,9 @@ def lookup_latest(index: DataFrame, base_iso: str) -> DataFrame:
     found = index.where(F.col("base_iso") == F.lit(base_iso)).agg(
         F.count(F.lit(1)).alias("_n"), F.max("date").alias("date"), F.max_by("rate", "date").alias("rate")
     )
-    guard = F.when(F.col("_n") == 0, F.raise_error(F.lit(params.MSG_NO_DATA)))
-    return found.select(
-        F.coalesce(guard.cast("string"), F.lit(base_iso)).alias("base_iso"), "date", "rate"
-    )
+    # In a filter, so that the job fails whichever columns are asked for.
+    guard = F.when(F.col("_n") == 0, F.raise_error(F.lit(params.MSG_NO_DATA)).cast("boolean")).otherwise(True)
+    return found.where(guard).select(F.lit(base_iso).alias("base_iso"), "date", "rate")
 
 
 def lookup_date(index: DataFrame, base_iso: str, day: dt.date) -> DataFrame:

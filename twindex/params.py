@@ -42,9 +42,7 @@ WEIGHTS_TOLERANCE = 0.000001
 # Index level on the base date.
 INDEX_BASE_LEVEL = 100.0
 
-# Run instant of the bundled daily tables: the evening of their last load day.
-# Jobs take ``as_of`` explicitly; the session setting below overrides this default.
-DEFAULT_AS_OF = dt.datetime(2026, 12, 31, 18, 0, 0, tzinfo=UTC)
+# Session setting that fixes the run instant of jobs that are given none, to repeat a past run.
 AS_OF_CONF = "twindex.run.asOf"
 
 # Lookup outcome messages, as the lookup service returns them.

@@ -13,15 +13,20 @@ Failed checks are reported and do not stop the run.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twindex import schemas
+from twindex.operators.index import full_index
+from twindex.operators.weighting import weighted_rates
 from twindex.plans import check_jobs, load_jobs, model_jobs
 from twindex.plans.common import Run, start
 from twindex.plans.index_jobs import refresh_index
 from twindex.sinks import tables as sink
+from twindex.sources.tables import stored_exists
 
 
 @dataclass(frozen=True)
@@ -63,9 +68,29 @@ def run_day(
     return index
 
 
-def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_next_day(run: Run, seed: DataFrame, fetch: Callable[[DataFrame], DataFrame], where: DailyTables) -> DataFrame:
+    """The daily run over stored tables alone, asking the provider for the missing days.
+
+    Every table that does not exist yet is created, so the first run starts from nothing.
+    Returns the index.
+    """
+    spark = run.spark
+    load_jobs.load_missing_days(run, seed, where.staging_rates, fetch)
+    staged = sink.read(spark, where.staging_rates).select(*schemas.RATE_COLUMNS)
+    model_jobs.publish_rates_incremental(run, staged, staged, where.published_rates)
+    rates = sink.read(spark, where.published_rates).select(*schemas.RATE_COLUMNS)
+    weights = model_jobs.publish_weights_table(run, seed, where.published_weights)
+    if stored_exists(spark, where.index):
+        refresh_index(run, rates, weights, sink.read(spark, where.index), where.index)
+    else:
+        sink.replace(full_index(weighted_rates(rates, weights)), where.index, schemas.INDEX_KEY)
+    check_jobs.write_report(run, staged, seed)
+    return sink.read(spark, where.index).select(*schemas.INDEX_COLUMNS)
+
+
+def daily_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """One entry point for the whole day over a tables folder; returns the index."""
-    run = start(spark, tables_dir, "daily_run")
+    run = start(spark, tables_dir, "daily_run", as_of)
     where = DailyTables(
         staging_rates=run.path("staging_rates"),
         published_rates=run.path("published_rates"),

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twindex import schemas
 from twindex.operators import payloads as payload_ops
 from twindex.operators import planning
 from twindex.plans.common import Run, start
 from twindex.sinks import tables as sink
+from twindex.sources import rate_feed
+from twindex.sources.tables import stored_exists
 
 
 class InvalidPayloads(RuntimeError):
@@ -46,9 +51,9 @@ def retry_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payload_ops.retry_requests(_classified(start(spark, tables_dir, "retry_requests")))
 
 
-def load_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_window(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Calendar days the next incremental load must request."""
-    run = start(spark, tables_dir, "load_window")
+    run = start(spark, tables_dir, "load_window", as_of)
     return planning.load_window(run.table("fx_rates"), run.as_of)
 
 
@@ -57,9 +62,9 @@ def basket_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.basket_currencies(start(spark, tables_dir, "basket_currencies").table("basket_weights"))
 
 
-def request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def request_plan(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """One provider request per base and day of the next load window."""
-    run = start(spark, tables_dir, "request_plan")
+    run = start(spark, tables_dir, "request_plan", as_of)
     first, last = planning.window_bounds(run.table("fx_rates"), run.as_of)
     return planning.request_plan(run.table("basket_weights"), first, last)
 
@@ -91,25 +96,43 @@ def ingest(run: Run, payloads: DataFrame, stored: DataFrame, path: str, strict:
         rejected.write.mode("overwrite").parquet(run.path("quarantine"))
     seed_store(run, stored, path)
     loaded = sink.upsert(run.spark, load_rows(classified, run), path, schemas.RATE_KEY)
+    report = run.spark.createDataFrame([(run.as_of, loaded, n_rejected)], "as_of timestamp, loaded_rows long, quarantined long")
+    report.write.mode("overwrite").parquet(run.path("load_report"))
     return {"loaded_rows": loaded, "quarantined": n_rejected}
 
 
-def _ingest_job(spark: SparkSession, tables_dir: str, job: str, strict: bool) -> DataFrame:
-    run = start(spark, tables_dir, job)
+def load_missing_days(run: Run, seed: DataFrame, path: str, fetch: Callable[[DataFrame], DataFrame]) -> int:
+    """Bring the stored rates at ``path`` up to date; returns the number of rows loaded.
+
+    Works out the days missing since the table's last date (or since the default start
+    if there is no table yet), plans a request per base of ``seed`` and day, has ``fetch``
+    answer them, lands the answers in the run's folder and loads them. ``fetch`` takes the
+    plan and returns responses in the landed layout, as :func:`rate_feed.fetch_rates` does
+    with the live provider. Any invalid answer fails the job before anything is stored; an
+    empty plan loads nothing.
+    """
+    spark = run.spark
+    stored = sink.read(spark, path) if stored_exists(spark, path) else spark.createDataFrame([], schemas.RATES)
+    plan = planning.request_plan(seed, *planning.window_bounds(stored, run.as_of))
+    landing = run.path(f"landed-{uuid.uuid4().hex[:8]}")  # a retry starts anew
+    rate_feed.land(fetch(plan), landing)
+    landed = spark.read.schema(schemas.PAYLOADS).parquet(landing)
+    return ingest(run, landed, stored, path, strict=True)["loaded_rows"]
+
+
+def _ingest_job(spark: SparkSession, tables_dir: str, job: str, strict: bool, as_of: dt.datetime | None) -> DataFrame:
+    run = start(spark, tables_dir, job, as_of)
     path = run.path("rates")
     ingest(run, run.table("rate_payloads"), run.table("fx_rates"), path, strict)
     return sink.read(spark, path).select(*schemas.RATE_COLUMNS)
 
 
-def ingest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_payloads(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Strict load: any invalid response fails the job and changes nothing."""
-    return _ingest_job(spark, tables_dir, "ingest_payloads", strict=True)
+    return _ingest_job(spark, tables_dir, "ingest_payloads", strict=True, as_of=as_of)
 
 
-def ingest_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_with_quarantine(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Load every valid response; invalid ones go to the quarantine table with a reason."""
-    return _ingest_job(spark, tables_dir, "ingest_with_quarantine", strict=False)
-
+    return _ingest_job(spark, tables_dir, "ingest_with_quarantine", strict=False, as_of=as_of)
 
-def quarantine_count(spark: SparkSession, run_dir: str) -> int:
-    return spark.read.parquet(run_dir).where(F.col("reason").isNotNull()).count()

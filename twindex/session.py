@@ -76,10 +76,10 @@ def join(base: str, *parts: str) -> str:
 
 
 def run_as_of(spark: SparkSession) -> dt.datetime:
-    """Return the run instant: the session's ``twindex.run.asOf`` or the default."""
+    """Return the run instant: the session's ``twindex.run.asOf``, or else the current time."""
     value = spark.conf.get(params.AS_OF_CONF, None)
     if not value:
-        return params.DEFAULT_AS_OF
+        return dt.datetime.now(params.UTC)
     parsed = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
     if parsed.tzinfo is None:
         parsed = parsed.replace(tzinfo=params.UTC)

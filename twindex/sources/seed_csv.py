@@ -8,6 +8,7 @@ NULL; spaces inside fields are kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twindex import schemas
 
@@ -22,5 +23,11 @@ CSV_OPTIONS = {
 
 
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the seed at ``path``: ``base_iso, to_iso, weight``, one row per data line."""
-    return spark.read.options(**CSV_OPTIONS).schema(schemas.WEIGHTS).csv(path)
+    """Read the seed at ``path``: ``base_iso, to_iso, weight``, one row per data line.
+
+    Every weight is parsed at once, as a later reader may not ask for that column and would
+    then miss a malformed line.
+    """
+    seed = spark.read.options(**CSV_OPTIONS).schema(schemas.WEIGHTS).csv(path)
+    seed.agg(F.count("weight")).first()
+    return seed
