@@ -56,7 +56,8 @@ def test_an_invalid_answer_stores_nothing(spark, tmp_path):
         load_jobs.load_missing_days(run, seed(spark), path, provider(spark, broken=(4,)))
     assert not os.path.exists(path)
     assert load_jobs.load_missing_days(run, seed(spark), path, provider(spark)) == 8
-    assert spark.read.parquet(run.path("load_report")).first()["loaded_rows"] == 8
+    report = spark.read.parquet(run.path("load_report")).collect()
+    assert {(r["outcome"], r["loaded_rows"], r["rejected"]) for r in report} == {("refused", 0, 1), ("loaded", 8, 0)}
 
 
 def rates(spark, *rows):

@@ -52,6 +52,18 @@ def basket_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weighting.basket_contributions(weighted)
 
 
+def contribution_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sum of each daily basket's currency shares, which is 1 up to rounding, and whether
+    the basket has all of its weighted currencies."""
+    run = start(spark, tables_dir, "contribution_totals")
+    weighted, small = _weighted(run)
+    totals = weighting.basket_contributions(weighted).groupBy("base_iso", "date").agg(F.sum("share").alias("share_total"))
+    lacking = weighting.incomplete_baskets(weighted, run.weights(), small).select("base_iso", "date", F.lit(False).alias("whole"))
+    return totals.join(lacking, ["base_iso", "date"], "left").select(
+        "base_iso", "date", "share_total", F.coalesce("whole", F.lit(True)).alias("complete")
+    )
+
+
 def incomplete_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base days whose basket lacks some weighted currency."""
     run = start(spark, tables_dir, "incomplete_baskets")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -16,6 +17,8 @@ from twindex.sinks import tables as sink
 from twindex.sources import rate_feed
 from twindex.sources.tables import stored_exists
 
+log = logging.getLogger(__name__)
+
 
 class InvalidPayloads(RuntimeError):
     """Raised when a strict load finds a response the loader would reject."""
@@ -79,6 +82,13 @@ def seed_store(run: Run, rates: DataFrame, path: str) -> None:
     sink.append_first_load(run.spark, rates.select(*schemas.RATE_COLUMNS), path, schemas.RATE_KEY)
 
 
+def _report(run: Run, outcome: str, loaded: int, rejected: int) -> None:
+    """Add a load's outcome and row counts to the run's load report."""
+    row = [(run.as_of, outcome, loaded, rejected)]
+    report = run.spark.createDataFrame(row, "as_of timestamp, outcome string, loaded_rows long, rejected long")
+    report.write.mode("append").parquet(run.path("load_report"))
+
+
 def ingest(run: Run, payloads: DataFrame, stored: DataFrame, path: str, strict: bool) -> dict[str, int]:
     """Load landed responses into the stored rates table at ``path``.
 
@@ -91,13 +101,13 @@ def ingest(run: Run, payloads: DataFrame, stored: DataFrame, path: str, strict:
     rejected = payload_ops.quarantine(classified)
     n_rejected = rejected.count()
     if strict and n_rejected:
+        _report(run, "refused", 0, n_rejected)
         raise InvalidPayloads(f"{n_rejected} landed responses are invalid; nothing was loaded")
     if not strict:
         rejected.write.mode("overwrite").parquet(run.path("quarantine"))
     seed_store(run, stored, path)
     loaded = sink.upsert(run.spark, load_rows(classified, run), path, schemas.RATE_KEY)
-    report = run.spark.createDataFrame([(run.as_of, loaded, n_rejected)], "as_of timestamp, loaded_rows long, quarantined long")
-    report.write.mode("overwrite").parquet(run.path("load_report"))
+    _report(run, "loaded", loaded, n_rejected)
     return {"loaded_rows": loaded, "quarantined": n_rejected}
 
 
@@ -120,19 +130,27 @@ def load_missing_days(run: Run, seed: DataFrame, path: str, fetch: Callable[[Dat
     return ingest(run, landed, stored, path, strict=True)["loaded_rows"]
 
 
-def _ingest_job(spark: SparkSession, tables_dir: str, job: str, strict: bool, as_of: dt.datetime | None) -> DataFrame:
-    run = start(spark, tables_dir, job, as_of)
+def ingest_payloads(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Strict loads of the landed and of the collected responses, in turn.
+
+    A load that holds any invalid response changes nothing, and the next one still runs;
+    the run's load report has the outcome of each.
+    """
+    run = start(spark, tables_dir, "ingest_payloads", as_of)
     path = run.path("rates")
-    ingest(run, run.table("rate_payloads"), run.table("fx_rates"), path, strict)
+    seed_store(run, run.table("fx_rates"), path)
+    for load in ("rate_payloads", "provider_responses"):
+        try:
+            ingest(run, run.table(load), run.table("fx_rates"), path, strict=True)
+        except InvalidPayloads as refusal:
+            log.warning("%s: %s", load, refusal)
     return sink.read(spark, path).select(*schemas.RATE_COLUMNS)
 
 
-def ingest_payloads(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Strict load: any invalid response fails the job and changes nothing."""
-    return _ingest_job(spark, tables_dir, "ingest_payloads", strict=True, as_of=as_of)
-
-
 def ingest_with_quarantine(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Load every valid response; invalid ones go to the quarantine table with a reason."""
-    return _ingest_job(spark, tables_dir, "ingest_with_quarantine", strict=False, as_of=as_of)
+    run = start(spark, tables_dir, "ingest_with_quarantine", as_of)
+    path = run.path("rates")
+    ingest(run, run.table("rate_payloads"), run.table("fx_rates"), path, strict=False)
+    return sink.read(spark, path).select(*schemas.RATE_COLUMNS)
 

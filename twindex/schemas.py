@@ -102,5 +102,6 @@ TABLES = {
     "basket_weights": SEED_LINES,
     "published_index": INDEX,
     "rate_payloads": PAYLOADS,
+    "provider_responses": PAYLOADS,
     "lookup_requests": LOOKUP_REQUESTS,
 }
