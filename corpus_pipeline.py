@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The join is asked to merge, so that texts are never broadcast, whatever their estimated size.
     """
-    first = simhash.near_texts(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    first = simhash.near_texts(docs).select(F.col("component_id").alias("doc_id")).distinct()
     return docs.select(*COLUMNS).hint("merge").join(first.hint("merge"), "doc_id", "left_semi")
 
 
