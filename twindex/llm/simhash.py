@@ -84,7 +84,8 @@ def near_fingerprints(prints: DataFrame, folder: str, max_distance: int = MAX_DI
     variants = own.select(
         F.col("b").alias("a"), "half", F.explode(F.array(*map(F.lit, masks))).alias("flips"), "value"
     ).select("a", "half", F.col("value").bitwiseXOR(F.col("flips").cast("long")).alias("value"))
-    near = variants.join(own, ["half", "value"]).where(
+    # Size estimates overlook that a fingerprint has many variants, so a broadcast is ruled out.
+    near = variants.hint("merge").join(own.hint("merge"), ["half", "value"]).where(
         (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     )
     return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
