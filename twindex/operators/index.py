@@ -93,6 +93,45 @@ def drift(rebuilt: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def change_drivers(weighted: DataFrame) -> DataFrame:
+    """Index points that each currency added to, or took from, its base's index in a month.
+
+    A month runs from the base's last day before it (in the first month, from the base
+    date) to its last day in it. A currency missing on either day counts as zero there.
+    The rates are aggregated once; what follows works on daily contributions, and windows
+    hold the days or months of one base.
+    """
+    daily = (
+        weighted.where(F.col("date").isNotNull())
+        .groupBy("base_iso", "date", "to_iso")
+        .agg(F.sum(product()).alias("contribution"))
+    )
+    baskets = daily.groupBy("base_iso", "date").agg(F.sum("contribution").alias("basket"))
+    in_order = Window.partitionBy("base_iso").orderBy("month")
+    months = (
+        baskets.groupBy("base_iso", F.trunc("date", "month").alias("month"))
+        .agg(F.max("date").alias("end_date"), F.min("date").alias("first"), F.min_by("basket", "date").alias("basket"))
+        .withColumn("start_date", F.coalesce(F.lag("end_date").over(in_order), F.col("first")))
+        .withColumn("base_basket", F.first("basket").over(in_order))
+    )
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("start_date").alias("date"), F.lit(-1.0).alias("sign")),
+            F.struct(F.col("end_date").alias("date"), F.lit(1.0).alias("sign")),
+        )
+    )
+    span = ["base_iso", "month", "start_date", "end_date", "base_basket"]
+    moves = (
+        months.select(*span, ends.alias("end")).select(*span, "end.*")
+        .join(daily, ["base_iso", "date"])
+        .groupBy(*span, "to_iso")
+        .agg(F.sum(F.col("sign") * F.coalesce("contribution", F.lit(0.0))).alias("move"))
+    )
+    return moves.select(
+        "base_iso", "month", "to_iso", "start_date", "end_date", index_level(F.col("move"), F.col("base_basket")).alias("points")
+    )
+
+
 def _null_add(a: Column, b: Column) -> Column:
     """``a + b`` where a NULL side is ignored, NULL only when both are: how a sum grows."""
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)

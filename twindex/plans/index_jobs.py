@@ -64,6 +64,12 @@ def contribution_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each currency did to each base's index, month by month, in index points."""
+    weighted, _ = _weighted(start(spark, tables_dir, "index_change_drivers"))
+    return index_ops.change_drivers(weighted)
+
+
 def incomplete_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base days whose basket lacks some weighted currency."""
     run = start(spark, tables_dir, "incomplete_baskets")

@@ -144,6 +144,32 @@ SELECT * FROM fresh
 
 INCREMENTALLY_UPDATED_INDEX = "WITH" + _BASKET + _CHANGED + _FRESH_PAIRS_UPSERTED
 
+INDEX_CHANGE_DRIVERS = "WITH" + _BASKET + """,
+per_code AS (
+    SELECT base_iso, date, to_iso, coalesce(sum(rate * weight), 0) AS contribution
+    FROM weighted WHERE date IS NOT NULL GROUP BY base_iso, date, to_iso
+),
+month_end AS (
+    SELECT base_iso, CAST(date_trunc('month', date) AS DATE) AS month, max(date) AS end_date
+    FROM basket GROUP BY ALL
+),
+span AS (
+    SELECT m.base_iso, m.month, m.end_date, b.base_basket,
+           coalesce((SELECT max(k.date) FROM basket k WHERE k.base_iso = m.base_iso AND k.date < m.month), b.base_date)
+               AS start_date
+    FROM month_end m JOIN base b ON b.base_iso = m.base_iso
+),
+code AS (
+    SELECT DISTINCT s.base_iso, s.month, c.to_iso
+    FROM span s JOIN per_code c ON c.base_iso = s.base_iso AND (c.date = s.start_date OR c.date = s.end_date)
+)
+SELECT s.base_iso, s.month, x.to_iso, s.start_date, s.end_date,
+       (coalesce(e.contribution, 0) - coalesce(b.contribution, 0)) / s.base_basket * 100.0 AS points
+FROM span s JOIN code x ON x.base_iso = s.base_iso AND x.month = s.month
+LEFT JOIN per_code e ON e.base_iso = s.base_iso AND e.date = s.end_date AND e.to_iso = x.to_iso
+LEFT JOIN per_code b ON b.base_iso = s.base_iso AND b.date = s.start_date AND b.to_iso = x.to_iso
+"""
+
 INCOMPLETE_BASKETS = "WITH" + _WEIGHTED + """,
 present AS (SELECT DISTINCT base_iso, date, to_iso FROM weighted WHERE date IS NOT NULL),
 days AS (SELECT DISTINCT base_iso, date FROM present),
