@@ -127,7 +127,6 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
     ``near_next``, for each row. A null text counts as empty. A row without an id follows
     nothing: it loses its last quarter and is compared with an empty text. If an id
-    nothing: it loses its last quarter and is compared with an empty text. If an id
     repeats, the document before it meets the text that begins with the smallest letters.
     """
     folder = session.work_dir(docs.sparkSession, "fingerprints")
