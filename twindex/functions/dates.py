@@ -29,12 +29,6 @@ def publication_end(as_of: dt.datetime) -> dt.date:
     return instant.date() - dt.timedelta(days=1)
 
 
-def publication_end_col(ts: Column) -> Column:
-    """Column form of :func:`publication_end` for a UTC timestamp column."""
-    day = F.to_date(ts)
-    return F.when(F.hour(ts) >= params.PUBLICATION_CUTOFF_HOUR, day).otherwise(F.date_sub(day, 1))
-
-
 def instant_lit(instant: dt.datetime) -> Column:
     """A timestamp literal for an instant, independent of the session time zone."""
     return F.lit(as_utc(instant)).cast("timestamp")

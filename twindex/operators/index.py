@@ -60,14 +60,6 @@ def refreshed_pairs(weighted: DataFrame, watermark: dt.datetime) -> DataFrame:
     return rebased(per_day).where(F.col("n_newer") > 0).select(*schemas.INDEX_COLUMNS)
 
 
-def upsert_pairs(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Replace every stored row of a fresh (base, date) pair, keep all others exactly."""
-    kept = stored.select(*schemas.INDEX_COLUMNS).join(
-        fresh.select(*schemas.INDEX_KEY), schemas.INDEX_KEY, "left_anti"
-    )
-    return kept.unionByName(fresh.select(*schemas.INDEX_COLUMNS))
-
-
 def drift(rebuilt: DataFrame, published: DataFrame) -> DataFrame:
     """Pairs where the published index and a rebuild disagree.
 

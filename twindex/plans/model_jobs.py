@@ -12,7 +12,6 @@ from twindex.functions.dates import instant_lit
 from twindex.plans.common import Run, start
 from twindex.plans.index_jobs import index_watermark
 from twindex.sinks import tables as sink
-from twindex.sources import seed_csv
 
 
 def newer_than(staging: DataFrame, watermark: dt.datetime) -> DataFrame:
@@ -90,8 +89,3 @@ def upsert_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = start(spark, tables_dir, "sink_upsert")
     stored = upsert_batch(run, run.table("fx_rates"), run.table("rate_updates"), run.path("rates"))
     return stored.select(*schemas.RATE_COLUMNS)
-
-
-def read_seed(spark: SparkSession, path: str) -> DataFrame:
-    """The weights seed read from a headered CSV file with the declared schema."""
-    return seed_csv.read_seed_csv(spark, path)

@@ -79,22 +79,6 @@ LOOKUP_REQUESTS = T.StructType(
     ]
 )
 
-QUARANTINE = T.StructType(
-    [
-        T.StructField("payload_id", T.LongType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
-CHECK_REPORT = T.StructType(
-    [
-        T.StructField("unique_id", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("failures", T.LongType()),
-        T.StructField("message", T.StringType()),
-    ]
-)
-
 # Tables the jobs read from a tables folder, with their declared schemas.
 TABLES = {
     "fx_rates": RATES,

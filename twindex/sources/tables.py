@@ -29,10 +29,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
-def read_rates(spark: SparkSession, folder: str, name: str = "fx_rates") -> DataFrame:
-    return read_table(spark, folder, name)
-
-
 def read_seed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "basket_weights")
 
@@ -46,10 +42,6 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "published_index")
 
 
-def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "rate_payloads")
-
-
 def read_lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "lookup_requests")
 
