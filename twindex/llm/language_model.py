@@ -35,6 +35,8 @@ DISCOUNT = 0.75
 SHARD_CHARACTERS = 16_000_000
 #: Distinct pairs a task holds before it hands its counts on.
 HELD_PAIRS = 3_000_000
+#: Rows of counts in a batch on their way to Spark.
+HANDED_ROWS = 1 << 18
 #: Steps of the stored probabilities to a halving.
 STEPS = 8
 BEGIN, END = (xxhash.xxh64_intdigest(x, 1) for x in ("begin of text", "end of text"))
@@ -70,53 +72,42 @@ def _sum_by(keys: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np
     return [k[new] for k in keys], np.add.reduceat(n, np.flatnonzero(new)) if len(n) else n
 
 
-def _count(shard_bits: int):
-    """Count the tokens and pairs of each task's texts, by shard."""
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token's hash, half the hash of the token after it, and how often a task saw the two."""
 
     def hand_on(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         first, second, n = (np.concatenate(x) for x in zip(*held))
         (first, second), n = _sum_by([first, second], n)
-        cuts = np.searchsorted(first >> np.uint64(64 - shard_bits) if shard_bits else first * 0, np.arange((1 << shard_bits) + 1))
-        for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if a < b:
-                word, at = np.unique(first[a:b], return_index=True)
-                followers = np.diff(np.append(at, b - a)).astype(np.uint32)
-                data = (word, followers, (second[a:b] >> _HALF).astype(np.uint32), n[a:b].astype(np.uint32))
-                yield pa.record_batch([pa.array([shard]), *(pa.array([x.tobytes()]) for x in data)], ["shard", *_COUNTS])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in words.pieces(batches):
-            hashes, tokens, bounds = token_hashes(batch["text"])
-            pair, n = np.unique(contexts(tokens, bounds) * len(hashes) + tokens, return_counts=True)
-            held.append((hashes[pair // len(hashes)], hashes[pair % len(hashes)], n))
-            size += len(n)
-            if size > HELD_PAIRS:
-                yield from hand_on(held)
-                held, size = [], 0
-        if held:
+        rows = pa.record_batch([pa.array(x) for x in (first.view(np.int64), second.astype(np.int64), n)], ["first", "second", "n"])
+        for i in range(0, len(n), HANDED_ROWS):
+            yield rows.slice(i, HANDED_ROWS)
+
+    held, size = [], 0
+    for batch in words.pieces(batches):
+        hashes, tokens, bounds = token_hashes(batch["text"])
+        pair, n = np.unique(contexts(tokens, bounds) * len(hashes) + tokens, return_counts=True)
+        held.append((hashes[pair // len(hashes)], hashes[pair % len(hashes)] >> _HALF, n))
+        size += len(n)
+        if size > HELD_PAIRS:
             yield from hand_on(held)
-
-    return count
-
-
-_COUNTS = ("words", "followers", "second", "n")
+            held, size = [], 0
+    if held:
+        yield from hand_on(held)
 
 
 def _build(folder: str):
-    """Merge a shard's counts and write its part of the trie."""
+    """Write a shard's part of the trie from its pairs' counts, where a ``second`` of -1 stands
+    for followers too rare to keep."""
 
     def build(table: pa.Table) -> pa.Table:
-        parts = []
-        for row in table.select(_COUNTS).to_pylist():
-            word, followers, second, n = (np.frombuffer(row[c], k) for c, k in zip(_COUNTS, ("u8", "u4", "u4", "u4")))
-            parts.append((np.repeat(word, followers), second, n.astype(np.int64)))
-        first, second, n = (np.concatenate(x) for x in zip(*parts))
-        (first, second), n = _sum_by([first, second], n)
+        first, second, n = (table[c].to_numpy() for c in ("first", "second", "n"))
+        first = first.view(np.uint64)
+        order = np.lexsort([second, first])
+        first, second, n = first[order], second[order], n[order]
         word, owner = np.unique(first, return_inverse=True)
         # Every token but an end is followed by one, and each text begins and ends once.
         count = np.bincount(owner, n, len(word)).astype(np.int64)
-        kept = n >= LEAST_PAIRS
+        kept = second >= 0
         owner, second, n = owner[kept], second[kept], n[kept]
         stored = np.minimum(255, np.ceil(-np.log2((n - DISCOUNT) / count[owner]) * STEPS)).astype(np.uint8)
         rest = 1 - np.bincount(owner, _chance(stored), len(word))
@@ -262,8 +253,15 @@ def fit(docs: DataFrame) -> LanguageModel:
     folder = folder if "://" in folder else f"file://{folder}" if folder.startswith("/") else folder
     characters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_bits = max(0, int(np.ceil(np.log2(max(1, characters) / SHARD_CHARACTERS))))
-    counts = docs.select("text").mapInArrow(_count(shard_bits), "shard long, words binary, followers binary, second binary, n binary")
-    built = counts.groupBy("shard").applyInArrow(_build(f"{folder}/trie"), "shard long, tokens long, distinct long, texts long")
+    pairs = docs.select("text").mapInArrow(count_pairs, "first long, second long, n long")
+    pairs = pairs.groupBy("first", "second").agg(F.sum("n").alias("n"))
+    # Rare followers count together, so a frequent word has no row for each of them.
+    second = F.when(F.col("n") >= LEAST_PAIRS, F.col("second")).otherwise(-1)
+    pairs = pairs.select("first", second.alias("second"), "n").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    shard = F.shiftrightunsigned("first", 64 - shard_bits) if shard_bits else F.lit(0).cast("long")
+    built = pairs.withColumn("shard", shard).groupBy("shard").applyInArrow(
+        _build(f"{folder}/trie"), "shard long, tokens long, distinct long, texts long"
+    )
     rows = built.collect()  # one row per shard
     texts = sum(r["texts"] for r in rows)
     return LanguageModel(
