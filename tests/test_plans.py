@@ -10,9 +10,12 @@ import io
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from twindex.operators import index as ix
 from twindex.operators import lookups, weighting
 from twindex.plans.common import start
+from twindex.plans.index_jobs import index_watermark
 from twindex.sources import tables
 
 
@@ -53,6 +56,22 @@ def test_stamp_filter_reaches_the_scan(spark, data_root):
     assert re.search(r"PushedFilters: \[[^\n]*GreaterThan\(updated_at", plan)
 
 
+def test_incremental_index_reads_rates_of_touched_months_only(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    watermark = index_watermark(tables.read_index(spark, tables_dir))
+    plan = _plan(ix.refreshed_pairs(_weighted(spark, tables_dir), watermark))
+    rate_scans = re.findall(r"PushedFilters: \[([^\n]*)\]\nReadSchema: struct<[^\n]*\brate:", plan)
+    assert rate_scans and all("GreaterThanOrEqual(date" in f and "LessThan(date" in f for f in rate_scans)
+
+
+def test_months_are_stated_as_ranges(spark):
+    days = [dt.date(2024, 11, 30), dt.date(2024, 12, 1), dt.date(2025, 1, 31), dt.date(2025, 3, 5)]
+    touched = ix.in_months_of(spark.createDataFrame([(d,) for d in days], "date date"))
+    asked = ["2024-10-31", "2024-11-01", "2025-01-31", "2025-02-01", "2025-02-28", "2025-03-31", "2025-04-01"]
+    rows = spark.createDataFrame([(d,) for d in asked], "day string").withColumn("date", F.to_date("day"))
+    assert sorted(r["day"] for r in rows.where(touched).collect()) == ["2024-11-01", "2025-01-31", "2025-03-31"]
+
+
 def test_batch_lookup_uses_equi_joins_only(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     requests = lookups.validate_requests(tables.read_lookup_requests(spark, tables_dir))

@@ -7,6 +7,8 @@ earliest dated weighted day. The index table is keyed by (base, date).
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,25 +41,44 @@ def changed_dates(weighted: DataFrame, watermark: dt.datetime) -> DataFrame:
     )
 
 
+def in_months_of(days: DataFrame) -> Column:
+    """True for a ``date`` in a month that ``days`` has dates in.
+
+    The months, few even in a long history, are collected and stated as ranges of literals,
+    so that the scan can skip everything outside them.
+    """
+    months = sorted(r["month"] for r in days.select(F.trunc("date", "month").alias("month")).distinct().collect())
+    ranges: list[list[dt.date]] = []
+    for month in months:
+        end = (month + dt.timedelta(days=31)).replace(day=1)
+        if ranges and ranges[-1][1] == month:
+            ranges[-1][1] = end
+        else:
+            ranges.append([month, end])
+    held = ((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)) for start, end in ranges)
+    return functools.reduce(operator.or_, held, F.lit(False))
+
+
 def refreshed_pairs(weighted: DataFrame, watermark: dt.datetime) -> DataFrame:
     """New index rows for the pairs changed since ``watermark``.
 
-    The basket and the base value use every current weighted row, not only the
-    changed ones; the stamps come from the changed rows. Basket, stamps and the
-    changed flag come out of a single aggregation over the weighted rows.
+    The basket and the base value use every current weighted row of their day, not only the
+    changed ones; the stamps come from the changed rows. History is read for its keys
+    alone, to find the base dates; rates are read only in the months of these and of
+    the changed pairs.
     """
-    newer = F.col("updated_at") > instant_lit(watermark)
-    per_day = (
-        weighted.where(F.col("date").isNotNull())
+    changed = changed_dates(weighted, watermark)
+    base_dates = weighted.groupBy("base_iso").agg(F.min("date").alias("date"))
+    needed = changed.select("base_iso", "date").unionByName(
+        base_dates.join(changed.select("base_iso"), "base_iso", "left_semi")
+    )
+    baskets = (
+        weighted.where(in_months_of(needed))
         .groupBy("base_iso", "date")
-        .agg(
-            F.sum(product()).alias("basket"),
-            F.max(F.when(newer, F.col("created_at"))).alias("created_at"),
-            F.max(F.when(newer, F.col("updated_at"))).alias("updated_at"),
-            F.count_if(newer).alias("n_newer"),
-        )
+        .agg(F.sum(product()).alias("basket"))
+        .join(changed, ["base_iso", "date"], "left")
     )
-    return rebased(per_day).where(F.col("n_newer") > 0).select(*schemas.INDEX_COLUMNS)
+    return rebased(baskets).where(F.col("updated_at").isNotNull()).select(*schemas.INDEX_COLUMNS)
 
 
 def drift(rebuilt: DataFrame, published: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from twindex.operators import weighting
 from twindex.operators.index import replay_loads
 from twindex.session import join
 from twindex.sinks import tables as sink
-from twindex.sources.tables import stored_exists, table_exists
+from twindex.sources.tables import read_stored, stored_exists, table_exists
 from twindex.streaming.commits import run_batch
 from twindex.streaming.ingest import use_rocksdb_state
 
@@ -50,12 +50,14 @@ def _split_load_pairs(spark: SparkSession, weighted: DataFrame, index_path: str)
     divided by the base value known then; if this batch's part of the load changes
     that base value, they must be divided again. Each such pair comes back as a row
     stamped with the load, a NULL rate and its stored ``created_at``, so the replay
-    recomputes it without changing its basket. The batch's stamps are few (one per
-    load), so they are filtered in the index scan.
+    recomputes it without changing its basket. The index scan skips what was written
+    before the batch's first load or after its last.
     """
     loads = weighted.where(F.col("updated_at").isNotNull()).select("base_iso", "updated_at").distinct()
-    stamps = [r["updated_at"] for r in loads.select("updated_at").distinct().collect()]
-    stored = sink.read(spark, index_path).where(F.col("updated_at").isin(stamps))
+    # As numbers, since a collected timestamp takes on the time zone of the driver's host.
+    first, last = loads.agg(F.unix_micros(F.min("updated_at")), F.unix_micros(F.max("updated_at"))).first()
+    within = F.col("updated_at").between(*(F.timestamp_micros(F.lit(x).cast("long")) for x in (first, last)))
+    stored = sink.read(spark, index_path).where(within)
     return stored.join(loads, ["base_iso", "updated_at"], "left_semi").select(
         "base_iso",
         F.lit(None).cast("string").alias("to_iso"),
@@ -84,8 +86,13 @@ def index_batch(
         weighted = weighting.weighted_rates(batch, weights, small_weights)
         if stored_exists(spark, index_path):
             weighted = weighted.unionByName(_split_load_pairs(spark, weighted, index_path))
-        prior_baskets = sink.read(spark, baskets_path) if stored_exists(spark, baskets_path) else None
         prior_periods = spark.read.parquet(periods_path) if table_exists(spark, periods_path) else None
+        prior_baskets = None
+        if prior_periods is not None and stored_exists(spark, baskets_path):
+            # Baskets are read of the days the batch touches and of the base dates alone.
+            days = weighted.select("date").unionByName(prior_periods.select(F.col("base_date").alias("date")))
+            months = days.where("date is not null").select(sink.month_of().alias("month")).distinct().collect()
+            prior_baskets = read_stored(spark, baskets_path, [r["month"] for r in months]).drop(sink.PARTITION)
         index_rows, baskets, periods = replay_loads(weighted, prior_baskets, prior_periods)
         if prior_periods is not None:
             periods = prior_periods.join(periods.select("base_iso"), "base_iso", "left_anti").unionByName(periods)
