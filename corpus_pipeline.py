@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the mix draws."""
-    return mixing.mix(docs.select(*COLUMNS)).where("chosen").select(*COLUMNS)
+    return mixing.mix(docs.select(*COLUMNS), keep=mixing.KEPT_SHARE).where("chosen").select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -102,6 +102,16 @@ def test_mix_draws_by_probability(spark, corpus):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_one_tiny_source_does_not_change_the_yield(spark, corpus, tmp_path):
+    docs = corpus([(i, "four words of text") for i in range(3000)])
+    tiny = corpus([(5000, "two words")]).withColumn("source", F.lit("tiny"))
+    for name, stored in (("without", docs), ("with", docs.unionByName(tiny))):
+        stored.write.parquet(str(tmp_path / name / "documents.parquet"))
+        mixed = mixing.source_mix(spark, str(tmp_path / name)).cache()
+        assert mixed.where("chosen").count() / mixed.count() == pytest.approx(mixing.KEPT_SHARE, abs=0.03)
+        assert mixed.where("source = 'tiny' and not chosen").count() == 0
+
+
 def babble(language, seed, words=40):
     """An invented text of one of two made-up languages."""
     draw = np.random.default_rng(seed)

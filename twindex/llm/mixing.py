@@ -4,7 +4,8 @@ functions alone.
 Documents fall into cells by source, language and topic. The cells' shares of all
 tokens are raked: scaled to the target shares of the sources, then of the languages, then
 of the topics, again and again until all three hold. A document is then drawn
-with its cell's raked share over its present share, scaled so that none exceeds one.
+with its cell's raked share over its present share, scaled so that a stated share of all
+tokens is kept. Cells too small for that are kept whole.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ MARGINS = ("source", "lang", "topic")
 EVENNESS = {"source": 0.7, "lang": 0.9, "topic": 1.0}
 #: Raking ends when every margin is this close to its target, or after this many sweeps.
 TOLERANCE, SWEEPS = 1e-4, 40
+#: Share of all tokens that a mix of a whole corpus keeps.
+KEPT_SHARE = 0.85
 
 
 def topic() -> Column:
@@ -76,13 +79,41 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], folder: str) -> DataFr
     return cells.drop("off")
 
 
-def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 7) -> DataFrame:
+def scale_to(raked: DataFrame, keep: float | None) -> float:
+    """The factor on ``lift`` with which chances, held at one, keep ``keep`` of all tokens.
+
+    Cells whose chance reaches one are kept whole and the others make up for what these
+    lack, until no further cell reaches one. If the cells with a weight hold fewer tokens,
+    all of these are kept. Without ``keep`` the highest chance is one.
+    """
+    tokens, weight, highest = raked.agg(F.sum("tokens"), F.sum("weight"), F.max("lift")).first()
+    if not highest:
+        return 0.0
+    if keep is None:
+        return 1 / highest
+    scale = keep * tokens / weight
+    while True:
+        whole = F.col("lift") * scale >= 1
+        full, rest = raked.agg(
+            F.sum(F.when(whole, F.col("tokens")).otherwise(0)), F.sum(F.when(whole, 0.0).otherwise(F.col("weight")))
+        ).first()
+        larger = (keep * tokens - full) / rest if rest > 0 else scale
+        if larger <= scale * (1 + 1e-9):
+            return scale
+        scale = larger
+
+
+def mix(
+    docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 7, keep: float | None = None
+) -> DataFrame:
     """Decide for each document whether it enters the mix.
 
     Returns ``docs`` with ``topic``, ``tokens`` (words), ``probability`` and ``chosen``
     added (columns of these names are replaced). ``targets`` holds the target shares by
     margin (``source``, ``lang``, ``topic``); without one, a margin is evened out by
-    ``EVENNESS``. Null sources and languages are values of their own. Texts that
+    ``EVENNESS``. ``keep`` is the share of all tokens to draw, about; sources too small for their
+    target are then kept whole. Without it the targets hold exactly, so the scarcest cell
+    limits how much is drawn. Null sources and languages are values of their own. Texts that
     are null or blank weigh nothing and are always chosen. The draw depends on ``doc_id``
     and ``seed`` alone, or on the text if the id is null, so reruns choose the same rows.
     """
@@ -94,11 +125,9 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int
     cells = tables.settle(docs.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), folder, "cells")
     goals = {m: (targets or {}).get(m) or even_targets(cells, m, EVENNESS[m]) for m in MARGINS}
     raked = rake(cells, goals, folder).withColumn("lift", F.col("weight") / F.col("tokens"))
-    highest = raked.agg(F.max("lift").alias("highest"))
+    chance = F.least(F.lit(1.0), F.col("lift") * scale_to(raked, keep))
     chances = tables.settle(
-        raked.join(F.broadcast(highest)).select(
-            *(F.col(m).alias(f"cell_{m}") for m in MARGINS), (F.col("lift") / F.col("highest")).alias("probability")
-        ),
+        raked.select(*(F.col(m).alias(f"cell_{m}") for m in MARGINS), chance.alias("probability")),
         folder, "probabilities",
     )
     same_cell = [docs[m].eqNullSafe(chances[f"cell_{m}"]) for m in MARGINS]
@@ -114,5 +143,5 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix drawn from all stored documents, with every document's chance."""
-    mixed = mix(tables.read(spark, tables_dir, "documents"))
+    mixed = mix(tables.read(spark, tables_dir, "documents"), keep=KEPT_SHARE)
     return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "chosen")
