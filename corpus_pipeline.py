@@ -30,9 +30,18 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    first = simhash.near_texts(docs).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi")
+    """Keep one row of each group of near-duplicates: one with the smallest id, or any if
+    none has an id.
+
+    Rows are told apart by a stored number, as ids may be missing or repeat.
+    """
+    folder = session.work_dir(spark, "near-copies")
+    rows = tables.settle(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), folder, "rows")
+    groups = simhash.near_texts(rows.select(F.col("row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row")
+    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
