@@ -162,6 +162,17 @@ def test_toxicity_of_unseen_texts(spark, corpus):
     assert not any(r["toxic"] for r in toxicity.score_toxicity(corpus(ODD), None).collect())
 
 
+def test_chance_words_do_not_mark_harmless_texts(spark, corpus):
+    """The texts and the insult are made up; half of the toxic ones have no word in common."""
+    def text(i):
+        return " ".join(f"w{x}q" for x in np.random.default_rng(i).integers(0, 4000, 20)) + " grobnik" * (i % 20 == 0)
+
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1000)], "doc_id long, toxic int")
+    model = toxicity.fit(corpus([(i, text(i)) for i in range(1000)]), labels)
+    unseen = toxicity.score_toxicity(corpus([(i, text(i)) for i in range(2000, 2600)]), model)
+    assert {r["doc_id"] for r in unseen.where("toxic").collect()} == set(range(2000, 2600, 20))
+
+
 @pytest.mark.parametrize("shift", [0, 4, 12, 32])
 def test_elias_fano_round_trip(shift):
     draw = np.random.default_rng(shift)
