@@ -107,3 +107,60 @@ def test_a_missing_base_and_a_malformed_weight_fail_whatever_is_read(spark, tmp_
     (tmp_path / "seed.csv").write_text("base_iso,to_iso,weight\nEUR,USD,half\n")
     with pytest.raises(Exception, match="MALFORMED|half"):
         read_seed_csv(spark, str(tmp_path / "seed.csv"))
+
+
+def answering(spark, rows):
+    """A provider of invented answers: (day asked for, instant of the answer, day answered, rates as JSON text)."""
+    answers = spark.createDataFrame(
+        [(i, asked, at, 200, f'{{"base": "EUR", "date": "{day}", "rates": {quotes}}}') for i, (asked, at, day, quotes) in enumerate(rows)],
+        "payload_id long, request_date date, fetched_at timestamp, http_status int, body string",
+    )
+    return lambda plan: plan.withColumnRenamed("base_iso", "request_base").join(answers, "request_date").select(*schemas.PAYLOAD_COLUMNS)
+
+
+def test_the_latest_day_asked_for_wins_whatever_answer_came_first(spark, tmp_path):
+    """Saturday's answer restates Friday and comes before Friday's own; a name given twice counts with its last value."""
+    friday, saturday = dt.date(2026, 1, 2), dt.date(2026, 1, 3)
+    fetch = answering(spark, [
+        (saturday, dt.datetime(2026, 1, 5, 9), friday, '{"USD": 1.0, "USD": 1.3}'),
+        (friday, dt.datetime(2026, 1, 5, 10), friday, '{"USD": 1.2, "GBP": 0.8}'),
+    ])
+    run = start(spark, str(tmp_path), "test", dt.datetime(2026, 1, 3, 18, tzinfo=UTC))
+    path = str(tmp_path / "rates")
+    assert load_jobs.load_missing_days(run, seed(spark), path, fetch) == 2
+    assert held(spark, path) == [("GBP", 1, 0.8), ("USD", 1, 1.3)]
+
+
+def test_gaps_in_history_are_filled_once(spark, tmp_path):
+    """EUR has dollars on three days and a pound, stored as NULL, on the last one; CHF has no basket."""
+    days = [dt.date(2026, 1, d) for d in (5, 6, 7)]
+    stamp = dt.datetime(2026, 1, 8)
+    rows = [("EUR", "USD", d, 1.5, stamp, stamp) for d in days] + [("EUR", "GBP", days[2], None, stamp, stamp)]
+    rows += [("CHF", "USD", days[0], 1.1, stamp, stamp), ("EUR", None, None, 1.0, stamp, stamp)]
+    path, asked = str(tmp_path / "rates"), []
+    sink.replace(spark.createDataFrame(rows, schemas.RATES), path, schemas.RATE_KEY)
+    answers = answering(spark, [
+        (days[0], stamp, days[0], '{"USD": 9.9, "GBP": "0.9", "JPY": 160}'),
+        (days[1], stamp, days[0], '{"GBP": 0.7}'),  # of another day than asked for
+        (days[2], stamp, days[2], '{"GBP": 0.6}'),
+    ])
+
+    def fetch(plan):
+        asked.append(sorted((r["base_iso"], r["request_date"], r["symbols"]) for r in plan.collect()))
+        return answers(plan)
+
+    run = start(spark, str(tmp_path), "test", dt.datetime(2026, 1, 9, 18, tzinfo=UTC))
+    assert load_jobs.backfill_history(run, seed(spark), path, fetch) == 1
+    after = sorted(map(tuple, sink.read(spark, path).collect()), key=str)
+    assert after == sorted([*rows, ("EUR", "GBP", days[0], 0.9, *[dt.datetime(2026, 1, 9, 18)] * 2)], key=str)
+    assert asked == [[("EUR", days[0], "GBP"), ("EUR", days[1], "GBP")]]
+    assert [tuple(r) for r in spark.read.parquet(run.path("open_gaps")).collect()] == [("EUR", "GBP", days[1])]
+    assert load_jobs.backfill_history(run, seed(spark), path, fetch) == 0
+    assert sorted(map(tuple, sink.read(spark, path).collect()), key=str) == after
+
+
+def test_missing_rows_are_inserted_and_stored_ones_kept(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert sink.insert_missing(spark, rates(spark, ("USD", 1, 1), (None, 2, 2)), path, schemas.RATE_KEY) == 2
+    assert sink.insert_missing(spark, rates(spark, ("USD", 1, 7), (None, 2, 7), ("GBP", 1, 3)), path, schemas.RATE_KEY) == 1
+    assert held(spark, path) == [("", 2, 2), ("GBP", 1, 3), ("USD", 1, 1)]

@@ -53,16 +53,19 @@ def parse(classified_payloads: DataFrame) -> DataFrame:
     ).select(*PARSED_COLUMNS)
 
 
-def last_wins(parsed: DataFrame) -> DataFrame:
-    """One row per (base, currency, date): the value of the latest fetched response.
+#: What makes a response win over others that quote the same rate: the latest fetch, where
+#: days are asked for again, or the latest day asked for, where one load asks for many at once.
+LATEST_FETCH = ("fetched_at", "request_date", "payload_id")
+LATEST_REQUEST = ("request_date", "fetched_at", "payload_id")
 
-    Ties go to the later request day, then to the larger payload id. The window is
-    per rate key, whose group holds one row per response that quoted it, and a
+
+def last_wins(parsed: DataFrame, by: tuple[str, ...] = LATEST_FETCH) -> DataFrame:
+    """One row per (base, currency, date): the value of the response greatest in ``by``.
+
+    The window is per rate key, whose group holds one row per response that quoted it, and a
     rank-one filter lets Spark trim each group before the shuffle.
     """
-    order = Window.partitionBy(*schemas.RATE_KEY).orderBy(
-        F.col("fetched_at").desc(), F.col("request_date").desc(), F.col("payload_id").desc()
-    )
+    order = Window.partitionBy(*schemas.RATE_KEY).orderBy(*(F.col(c).desc() for c in by))
     return (
         parsed.withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") == 1)

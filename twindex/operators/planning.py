@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from twindex import params
 from twindex.functions.dates import day_spine, publication_end
+from twindex.functions.sizing import maybe_broadcast
 
 
-def basket_currencies(seed: DataFrame) -> DataFrame:
-    """Each base's quoted codes once each, in order of first appearance in the seed.
+def basket_codes(seed: DataFrame) -> DataFrame:
+    """``codes`` of each base: its quoted codes once each, in order of first appearance in the seed.
 
     Codes are kept as given, so 'usd', 'USD ' and 'USD' are three codes. Bases whose
     lines all have a NULL or empty code give no row. The list per base is bounded by
@@ -27,14 +28,32 @@ def basket_currencies(seed: DataFrame) -> DataFrame:
     return (
         firsts.groupBy("base_iso")
         .agg(ordered.alias("_codes"))
-        .select(
-            "base_iso",
-            F.array_join(F.transform("_codes", lambda c: c["to_iso"]), ",").alias("symbols"),
-            F.size("_codes").cast("int").alias("n_symbols"),
-        )
+        .select("base_iso", F.transform("_codes", lambda c: c["to_iso"]).alias("codes"))
+    )
+
+
+def basket_currencies(seed: DataFrame) -> DataFrame:
+    """Each base's codes (see :func:`basket_codes`), comma-joined, and their number."""
+    return basket_codes(seed).select(
+        "base_iso", F.array_join("codes", ",").alias("symbols"), F.size("codes").alias("n_symbols")
     )
 
 
+def history_gaps(rates: DataFrame, seed: DataFrame, small_seed: bool = False) -> DataFrame:
+    """Days on which some currency of a base's basket has no stored rate: ``base_iso``, ``date`` and
+    the ``missing`` codes.
+
+    Only days count on which the base has some rate, whatever its currency; so holidays are no gaps.
+    A stored NULL rate is no gap either. A day's list is no longer than the basket, and bases
+    without a basket have no gaps.
+    """
+    baskets = maybe_broadcast(basket_codes(seed), small_seed)
+    quoted = rates.where("base_iso IS NOT NULL AND date IS NOT NULL").select("base_iso", "date", "to_iso").join(baskets, "base_iso")
+    held = F.collect_set(F.when(F.array_contains("codes", F.col("to_iso")), F.col("to_iso")))
+    days = quoted.groupBy("base_iso", "date").agg(F.array_except(F.any_value("codes"), held).alias("missing"))
+    return days.where(F.size("missing") > 0)
+
+
 def load_window(rates: DataFrame, as_of: dt.datetime, default_start: dt.date = params.DEFAULT_START_DATE) -> DataFrame:
     """Every calendar day the next load must request, one row per ``request_date``.
 

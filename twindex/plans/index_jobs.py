@@ -96,10 +96,14 @@ def changed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh of the index: rebuild every base and day and replace the table."""
     run = start(spark, tables_dir, "twi")
-    weighted, _ = _weighted(run)
-    path = run.path("index")
+    return rebuild_index(run, run.table("fx_rates"), run.path("index"))
+
+
+def rebuild_index(run: Run, rates: DataFrame, path: str) -> DataFrame:
+    """Replace the index table at ``path`` by the index of ``rates`` and the run's weights."""
+    weighted, _ = _weighted(run, rates)
     sink.replace(index_ops.full_index(weighted), path, schemas.INDEX_KEY)
-    return sink.read(spark, path).select(*schemas.INDEX_COLUMNS)
+    return sink.read(run.spark, path).select(*schemas.INDEX_COLUMNS)
 
 
 def refresh_index(run: Run, rates: DataFrame, weights: DataFrame, stored_index: DataFrame, path: str) -> DataFrame:

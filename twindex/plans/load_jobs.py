@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twindex import schemas
 from twindex.operators import payloads as payload_ops
@@ -72,9 +73,9 @@ def request_plan(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None
     return planning.request_plan(run.table("basket_weights"), first, last)
 
 
-def load_rows(classified: DataFrame, run: Run) -> DataFrame:
+def load_rows(classified: DataFrame, run: Run, by: tuple[str, ...] = payload_ops.LATEST_FETCH) -> DataFrame:
     """Deduplicated rows of the valid responses, stamped with the run instant."""
-    return payload_ops.stamped(payload_ops.last_wins(payload_ops.parse(classified)), run.as_of)
+    return payload_ops.stamped(payload_ops.last_wins(payload_ops.parse(classified), by), run.as_of)
 
 
 def seed_store(run: Run, rates: DataFrame, path: str) -> None:
@@ -89,13 +90,16 @@ def _report(run: Run, outcome: str, loaded: int, rejected: int) -> None:
     report.write.mode("append").parquet(run.path("load_report"))
 
 
-def ingest(run: Run, payloads: DataFrame, stored: DataFrame, path: str, strict: bool) -> dict[str, int]:
+def ingest(
+    run: Run, payloads: DataFrame, stored: DataFrame, path: str, strict: bool, by: tuple[str, ...] = payload_ops.LATEST_FETCH
+) -> dict[str, int]:
     """Load landed responses into the stored rates table at ``path``.
 
     Every response is classified first. ``strict`` fails the whole load, writing
     nothing, when any response is invalid, as the daily loader does; otherwise the
     invalid responses are written to a quarantine table and the valid ones load.
-    The loaded rows are upserted by key; returns the loaded and quarantined counts.
+    Of responses that quote the same rate, the greatest in ``by`` wins. The loaded rows
+    are upserted by key; returns the loaded and quarantined counts.
     """
     classified = payload_ops.classified(payloads).checkpoint(eager=True)
     rejected = payload_ops.quarantine(classified)
@@ -106,7 +110,7 @@ def ingest(run: Run, payloads: DataFrame, stored: DataFrame, path: str, strict:
     if not strict:
         rejected.write.mode("overwrite").parquet(run.path("quarantine"))
     seed_store(run, stored, path)
-    loaded = sink.upsert(run.spark, load_rows(classified, run), path, schemas.RATE_KEY)
+    loaded = sink.upsert(run.spark, load_rows(classified, run, by), path, schemas.RATE_KEY)
     _report(run, "loaded", loaded, n_rejected)
     return {"loaded_rows": loaded, "quarantined": n_rejected}
 
@@ -118,8 +122,9 @@ def load_missing_days(run: Run, seed: DataFrame, path: str, fetch: Callable[[Dat
     if there is no table yet), plans a request per base of ``seed`` and day, has ``fetch``
     answer them, lands the answers in the run's folder and loads them. ``fetch`` takes the
     plan and returns responses in the landed layout, as :func:`rate_feed.fetch_rates` does
-    with the live provider. Any invalid answer fails the job before anything is stored; an
-    empty plan loads nothing.
+    with the live provider. A weekend is answered with the last business day's rates, so the
+    answer to the latest day asked for wins, in whatever order the answers came. Any invalid
+    answer fails the job before anything is stored; an empty plan loads nothing.
     """
     spark = run.spark
     stored = sink.read(spark, path) if stored_exists(spark, path) else spark.createDataFrame([], schemas.RATES)
@@ -127,7 +132,36 @@ def load_missing_days(run: Run, seed: DataFrame, path: str, fetch: Callable[[Dat
     landing = run.path(f"landed-{uuid.uuid4().hex[:8]}")  # a retry starts anew
     rate_feed.land(fetch(plan), landing)
     landed = spark.read.schema(schemas.PAYLOADS).parquet(landing)
-    return ingest(run, landed, stored, path, strict=True)["loaded_rows"]
+    return ingest(run, landed, stored, path, strict=True, by=payload_ops.LATEST_REQUEST)["loaded_rows"]
+
+
+def backfill_history(run: Run, seed: DataFrame, path: str, fetch: Callable[[DataFrame], DataFrame]) -> int:
+    """Fill gaps in the stored rates at ``path``; returns the number of rates added.
+
+    A load asks for days after the last stored one alone, so a currency new to a basket has no
+    history, and a code that an answer lacked stays missing. Here the provider is asked for
+    every stored day on which a basket lacks some currency (see :func:`planning.history_gaps`), for
+    the missing codes only. ``fetch`` answers the plan as in :func:`load_missing_days`. Only rates that
+    fill a gap are added, and only if they are of the day asked for; stored rows never change, so
+    a second run adds nothing. Invalid answers go to the run's ``quarantine`` table and gaps that no
+    answer filled to its ``open_gaps`` table; neither is an error.
+    """
+    stored = sink.read(run.spark, path)
+    gaps = planning.history_gaps(stored, seed, run.small(seed)).checkpoint(eager=True)
+    plan = gaps.select("base_iso", F.col("date").alias("request_date"), F.array_join("missing", ",").alias("symbols"))
+    landing = run.path(f"landed-{uuid.uuid4().hex[:8]}")
+    rate_feed.land(fetch(plan), landing)
+    landed = run.spark.read.schema(schemas.PAYLOADS).parquet(landing)
+    classified = payload_ops.classified(landed).checkpoint(eager=True)
+    payload_ops.quarantine(classified).write.mode("append").parquet(run.path("quarantine"))
+    wanted = gaps.select("base_iso", F.explode("missing").alias("to_iso"), "date")
+    answers = payload_ops.parse(classified).where(F.col("date") == F.col("request_date"))
+    filling = payload_ops.last_wins(answers.join(wanted, schemas.RATE_KEY, "left_semi"), payload_ops.LATEST_REQUEST)
+    filling = payload_ops.stamped(filling, run.as_of).checkpoint(eager=True)
+    added = sink.insert_missing(run.spark, filling, path, schemas.RATE_KEY)
+    wanted.join(filling, schemas.RATE_KEY, "left_anti").write.mode("append").parquet(run.path("open_gaps"))
+    _report(run, "backfilled", added, classified.where("reason IS NOT NULL").count())
+    return added
 
 
 def ingest_payloads(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ check the other. The run instant is 2026-12-31 18:00:00 UTC, so the run date and
 the publication end are both 2026-12-31.
 """
 
-def _weighted_over(rates: str) -> str:
+def weighted_over(rates: str) -> str:
     return f"""
 weighted AS (
     SELECT r.base_iso, r.to_iso, r.date, r.rate, w.weight, r.created_at, r.updated_at
@@ -15,9 +15,9 @@ weighted AS (
 )"""
 
 
-_WEIGHTED = _weighted_over("fx_rates")
+_WEIGHTED = weighted_over("fx_rates")
 
-_BASKET_OF_WEIGHTED = """,
+BASKET_OF_WEIGHTED = """,
 basket AS (
     SELECT base_iso, date, sum(rate * weight) AS basket,
            max(created_at) AS created_at, max(updated_at) AS updated_at
@@ -29,7 +29,7 @@ base AS (
     FROM first_day f JOIN basket b ON b.base_iso = f.base_iso AND b.date = f.base_date
 )"""
 
-_BASKET = _WEIGHTED + _BASKET_OF_WEIGHTED
+_BASKET = _WEIGHTED + BASKET_OF_WEIGHTED
 
 NULL_COUNTS = """
 SELECT table_name, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
@@ -424,6 +424,10 @@ FROM counts
 
 # Landed responses, each payload_id once, with the first failing reason (NULL when
 # valid), and the quoted entries of every response whose rates are an object.
+def classified_over(landed: str) -> str:
+    return _CLASSIFIED.replace("FROM rate_payloads", f"FROM {landed}")
+
+
 _CLASSIFIED = r"""
 landed AS (
     SELECT * FROM rate_payloads QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY fetched_at) = 1
@@ -512,5 +516,5 @@ FROM last_wins""")
 # they are, and the stored index is updated incrementally over them.
 DAILY_INDEX = (
     "WITH staged AS (" + QUARANTINING_LOAD + "),"
-    + _weighted_over("staged") + _BASKET_OF_WEIGHTED + _CHANGED + _FRESH_PAIRS_UPSERTED
+    + weighted_over("staged") + BASKET_OF_WEIGHTED + _CHANGED + _FRESH_PAIRS_UPSERTED
 )

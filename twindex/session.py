@@ -34,6 +34,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # A response that names a currency twice counts with the last value, as in most JSON readers.
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

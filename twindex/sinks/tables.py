@@ -133,6 +133,29 @@ def merge_rows(target: DataFrame, batch: DataFrame, keys: list[str], small_batch
     return kept.unionByName(added, allowMissingColumns=True)
 
 
+def insert_missing(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str]) -> int:
+    """Add the rows of ``incoming`` whose key the table at ``path`` lacks; returns how many.
+
+    Stored rows never change, and doing it again adds nothing. ``incoming`` has one row per key and
+    is computed once; keys are compared exactly, NULLs included. Only the months that gain rows are
+    rewritten. A missing table is created.
+    """
+    batch = incoming.withColumn(PARTITION, month_of()).checkpoint(eager=True)
+    held = read_pointer(spark, path)
+    if held is not None:
+        months = [r[PARTITION] for r in batch.select(PARTITION).distinct().collect()]
+        known = read_stored(spark, path, months).select(*(F.col(k).alias(f"_{k}") for k in keys))
+        same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        batch = batch.join(known, same, "left_anti").checkpoint(eager=True)
+    counts = batch.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows")).collect()
+    if held is None:
+        _write(batch, path, keys)
+    elif counts:
+        stored = read_stored(spark, path, [r[PARTITION] for r in counts])
+        _write(stored.unionByName(batch, allowMissingColumns=True), path, keys, held)
+    return sum(r["rows"] for r in counts)
+
+
 def upsert(
     spark: SparkSession,
     incoming: DataFrame,

@@ -28,7 +28,6 @@ from twindex.session import join
 from twindex.sinks import tables as sink
 from twindex.sources.tables import read_stored, stored_exists, table_exists
 from twindex.streaming.commits import run_batch
-from twindex.streaming.ingest import use_rocksdb_state
 
 BASKET_ORDER = sink.Survivor(("basket",))
 
@@ -123,7 +122,6 @@ def start_index(
     Progress lives in ``state_dir``, so a restarted query resumes after its last
     committed batch.
     """
-    use_rocksdb_state(spark)
     writer = (
         rates_stream(spark, loads_dir, files_per_trigger)
         .writeStream.foreachBatch(

@@ -13,8 +13,7 @@ response, in whatever order or grouping the files arrive.
 
 A response that lands again needs no streaming state to be ignored: its copy is
 exact, so its version equals the stored one and replaces nothing, and the
-quarantine table is read one row per ``payload_id``. The stream therefore keeps
-no state that grows with the number of responses ever landed.
+quarantine table takes each ``payload_id`` once.
 """
 
 from __future__ import annotations
@@ -35,14 +34,8 @@ from twindex.streaming.commits import run_batch
 
 VERSION = ["fetched_at", "request_date", "payload_id"]
 VERSION_ORDER = sink.Survivor(tuple(VERSION))
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, off the JVM heap, unless the session chose a store."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, ROCKSDB)
+#: The request day parts the quarantine table by month, and copies of a response agree in it.
+QUARANTINE_KEY = ["payload_id", "date"]
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int) -> DataFrame:
@@ -79,18 +72,13 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rates_pat
         # Classified once, to the shared checkpoint folder: both results read it.
         classified = payload_ops.classified(batch).checkpoint(eager=True)
         stamp = dt.datetime.now(params.UTC)
-        rejected = payload_ops.quarantine(classified).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rejected = classified.where(F.col("reason").isNotNull()).select("payload_id", F.col("request_date").alias("date"), "reason")
         rows = payload_ops.last_wins(payload_ops.parse(classified))
         winners = _newer(rows, versions_path, spark).withColumn("stamp", instant_lit(stamp))
         return {"quarantine": rejected, "winners": winners}
 
     def apply(results: dict[str, DataFrame]) -> None:
-        (
-            results["quarantine"].write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(quarantine_path)
-        )
+        sink.insert_missing(spark, results["quarantine"], quarantine_path, QUARANTINE_KEY)
         winners = results["winners"]
         loaded = winners.select(
             *schemas.RATE_KEY, "rate", F.col("stamp").alias("created_at"), F.col("stamp").alias("updated_at")
@@ -129,10 +117,5 @@ def start_ingest(
 
 
 def quarantine_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The quarantined responses the stream has set aside: ``payload_id, reason``.
-
-    A response that landed in several batches was set aside by each; its copies
-    are exact, so one row per ``payload_id`` is kept.
-    """
-    stored = spark.read.parquet(join(state_dir, "quarantine"))
-    return stored.select("payload_id", "reason").dropDuplicates(["payload_id"])
+    """The invalid responses the stream has set aside, each once: ``payload_id, reason``."""
+    return sink.read(spark, join(state_dir, "quarantine")).select("payload_id", "reason")
