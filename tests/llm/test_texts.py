@@ -183,7 +183,10 @@ def test_elias_fano_round_trip(shift):
     assert (coded.find(np.setdiff1d(draw.integers(0, 5000 << shift, 900).astype(np.uint64), values)) == -1).all()
 
 
-def test_language_model_scores(spark, corpus):
+@pytest.mark.parametrize("shard_characters", [100, 16_000_000])
+def test_language_model_scores(spark, corpus, monkeypatch, shard_characters):
+    """One shard, and several, over which the followers of frequent words are spread."""
+    monkeypatch.setattr(language_model, "SHARD_CHARACTERS", shard_characters)
     texts = [(i, "the cat sat on the Mat" if i % 3 else "a dog sat") for i in range(60)]
     model = language_model.fit(corpus(texts + [(90, None)]))
     asked = [(1, "the cat sat on the mat"), (2, "a zebra"), (3, None), (4, "mat the on sat cat the")]
@@ -196,5 +199,15 @@ def test_language_model_scores(spark, corpus):
         assert (got[i]["n_tokens"], got[i]["n_known"]) == (len(words), sum(seen[w] > 0 for w in words))
         assert got[i]["base_score"] == pytest.approx(sum(math.log10((seen[w] + 1) / (n + v + 1)) for w in words))
     assert got[1]["score"] > got[1]["base_score"] and got[1]["score"] > got[4]["score"]
+    pairs = Counter(p for _, t in [*texts, (90, "")] for p in zip(["<s>", *t.lower().split()], [*t.lower().split(), "</s>"]))
+    before = Counter(a for a, _ in pairs.elements())
+    for i, text in asked:
+        words = [*(text or "").lower().split(), "</s>"]
+        alone = [(seen[w] + 1) / (n + v + 1) for w in words]
+        plain = sum(
+            math.log10((pairs[p] + language_model.PRIOR * a) / (before[p[0]] + language_model.PRIOR))
+            for p, a in zip(zip(["<s>", *words], words), alone)
+        )
+        assert got[i]["score"] == pytest.approx(plain)
     nothing = language_model.fit(corpus(asked).limit(0))
     assert language_model.score_texts(corpus(asked), nothing).where("n_known > 0").count() == 0

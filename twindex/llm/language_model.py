@@ -1,11 +1,13 @@
 """Scoring texts with a bigram model in an Elias-Fano trie.
 
-Every training text is counted. The vocabulary is cut into shards by the words' hashes, so
-a shard holds some words and all that follows them. A shard is one file in the shared
+Every pair of words in the training texts is counted and kept. The vocabulary is cut into shards by
+the words' hashes, so a shard holds some words and what follows them; the followers of a frequent
+word are spread over all shards by their own hashes. A shard is one file in the shared
 folder, mapped into memory where texts are scored: the words with their exact
-counts, rising pointers to each word's followers, and the followers with a quantised
-discounted probability. A follower is searched for among those of its context alone. What a
-context's discounts leave over goes to the words' own probabilities.
+counts, rising pointers to each word's followers, and the followers with quantised
+counts. A follower is searched for among those of its context alone. A pair's probability is its
+share of its context's count, smoothed by the follower's own probability, which counts as
+``PRIOR`` more occurrences of the context.
 """
 
 from __future__ import annotations
@@ -28,19 +30,24 @@ from twindex import session
 from twindex.llm import tables, words
 from twindex.llm.elias_fano import EliasFano
 
-#: A pair of words seen less often is left to the words' own probabilities.
-LEAST_PAIRS = 2
-DISCOUNT = 0.75
+PRIOR = 20.0
 #: Characters of training text behind one shard, about.
 SHARD_CHARACTERS = 16_000_000
 #: Distinct pairs a task holds before it hands its counts on.
 HELD_PAIRS = 3_000_000
-#: Rows of counts in a batch on their way to Spark.
-HANDED_ROWS = 1 << 18
-#: Steps of the stored probabilities to a halving.
-STEPS = 8
+#: Counts in one row on their way to a shard, at most, and in one batch of rows, about.
+HANDED_PAIRS = 1 << 18
+#: Texts in which frequent words are looked for, about, and the least share of all words that counts
+#: as frequent. Which words are found so changes where their followers lie, and no score.
+SAMPLED_TEXTS, LEAST_SHARE = 20_000, 1e-5
+#: What a stored byte stands for: counts up to 128, then four steps to a doubling.
+COUNTS = np.concatenate([np.arange(129), 128 * np.exp2(np.arange(1, 128) / 4)])
+PAIRS = "shard long, first array<long>, second array<int>, n array<int>"
 BEGIN, END = (xxhash.xxh64_intdigest(x, 1) for x in ("begin of text", "end of text"))
-_HALF = np.uint64(32)
+#: The upper 31 bits of a follower's hash are stored, and the lower half tells its shard.
+_UPPER, _HALF = np.uint64(33), np.uint64(32)
+#: In place of a follower: how often a word occurs with any.
+_ANY = -1
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,72 +79,94 @@ def _sum_by(keys: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np
     return [k[new] for k in keys], np.add.reduceat(n, np.flatnonzero(new)) if len(n) else n
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each token's hash, half the hash of the token after it, and how often a task saw the two."""
+@dataclass(frozen=True)
+class Places:
+    """Which shard holds what: there are ``2 ** bits`` shards, and the followers of the words whose
+    hashes are in ``frequent`` (rising) are spread."""
+
+    bits: int
+    frequent: np.ndarray
+
+    def of_words(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(hashes), np.int64)
+
+    def spread(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.frequent, hashes)
+        return np.append(self.frequent, np.uint64(0))[at] == hashes if len(self.frequent) else np.zeros(len(hashes), bool)
+
+    def of_pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The shard of each pair of hashes."""
+        return np.where(self.spread(first), self.of_words(second << _HALF), self.of_words(first))
+
+
+def count_pairs(places: Places):
+    """A task's counts of pairs of tokens, and of each token before another: a row per shard now and then."""
 
     def hand_on(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        first, second, n = (np.concatenate(x) for x in zip(*held))
-        (first, second), n = _sum_by([first, second], n)
-        rows = pa.record_batch([pa.array(x) for x in (first.view(np.int64), second.astype(np.int64), n)], ["first", "second", "n"])
-        for i in range(0, len(n), HANDED_ROWS):
-            yield rows.slice(i, HANDED_ROWS)
-
-    held, size = [], 0
-    for batch in words.pieces(batches):
-        hashes, tokens, bounds = token_hashes(batch["text"])
-        pair, n = np.unique(contexts(tokens, bounds) * len(hashes) + tokens, return_counts=True)
-        held.append((hashes[pair // len(hashes)], hashes[pair % len(hashes)] >> _HALF, n))
-        size += len(n)
-        if size > HELD_PAIRS:
+        shard, first, second, n = (np.concatenate(x) for x in zip(*held))
+        (shard, first, second), n = _sum_by([shard, first, second], n)
+        starts = np.union1d(np.flatnonzero(np.diff(shard, prepend=-1)), np.arange(0, len(n), HANDED_PAIRS))
+        bounds = pa.array(np.append(starts, len(n)), pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (first.view(np.int64), second.astype(np.int32), n.astype(np.int32))]
+        rows = pa.record_batch([pa.array(shard[starts]), *lists], ["shard", "first", "second", "n"])
+        step = max(1, len(starts) * HANDED_PAIRS // len(n))
+        for i in range(0, len(starts), step):
+            yield rows.slice(i, step)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in words.pieces(batches):
+            hashes, tokens, bounds = token_hashes(batch["text"])
+            before = contexts(tokens, bounds)
+            pair, n = np.unique(before * len(hashes) + tokens, return_counts=True)
+            first, second = hashes[pair // len(hashes)], hashes[pair % len(hashes)]
+            held.append((places.of_pairs(first, second), first, (second >> _UPPER).astype(np.int64), n))
+            word, n = np.unique(before, return_counts=True)
+            held.append((places.of_words(hashes[word]), hashes[word], np.full(len(word), _ANY), n))
+            size += len(held[-2][3])
+            if size > HELD_PAIRS:
+                yield from hand_on(held)
+                held, size = [], 0
+        if held:
             yield from hand_on(held)
-            held, size = [], 0
-    if held:
-        yield from hand_on(held)
+
+    return count
 
 
 def _build(folder: str):
-    """Write a shard's part of the trie from its pairs' counts, where a ``second`` of -1 stands
-    for followers too rare to keep."""
+    """Write a shard's part of the trie from the counts that tasks handed on."""
 
     def build(table: pa.Table) -> pa.Table:
-        first, second, n = (table[c].to_numpy() for c in ("first", "second", "n"))
-        first = first.view(np.uint64)
-        order = np.lexsort([second, first])
-        first, second, n = first[order], second[order], n[order]
+        shard = table["shard"][0].as_py()
+        first, second, n = (table[c].combine_chunks().flatten().to_numpy() for c in ("first", "second", "n"))
+        (first, second), n = _sum_by([first.view(np.uint64), second], n.astype(np.int64))
         word, owner = np.unique(first, return_inverse=True)
-        # Every token but an end is followed by one, and each text begins and ends once.
-        count = np.bincount(owner, n, len(word)).astype(np.int64)
-        kept = second >= 0
-        owner, second, n = owner[kept], second[kept], n[kept]
-        stored = np.minimum(255, np.ceil(-np.log2((n - DISCOUNT) / count[owner]) * STEPS)).astype(np.uint8)
-        rest = 1 - np.bincount(owner, _chance(stored), len(word))
+        whole = second == _ANY
+        count = np.zeros(len(word), dtype=np.int64)  # 0 for a frequent word of another shard
+        count[owner[whole]] = n[whole]
+        owner, second, n = owner[~whole], second[~whole], n[~whole]
+        stored = (np.searchsorted(COUNTS, n, side="right") - 1).astype(np.uint8)
         pointers = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(word))))).astype(np.uint64)
         begin = pointers[owner]
-        followers = EliasFano.build(_relative(begin, pointers[owner + 1] - begin, second), 32)
+        followers = EliasFano.build(_relative(begin, pointers[owner + 1] - begin, second), 16)
         shift = max(0, int(np.log2(max(1, len(n)) / len(word))))
         rising = EliasFano.build(pointers, min(32, shift))
-        shard = table["shard"][0].as_py()
         _write(
             f"{folder}/{shard}",
-            [word, count, rest.astype(np.float32), stored]
+            [word, count, stored]
             + [x for coded in (rising, followers) for x in (np.array([coded.shift]), coded.low, coded.bits, coded.ones)],
         )
-        ends = int(count[word == BEGIN].sum())
-        real = word != BEGIN
-        return pa.table({"shard": [shard], "tokens": [int(count[real].sum())], "distinct": [int(real.sum())], "texts": [ends]})
+        real = (word != BEGIN) & (count > 0)
+        texts = int(count[word == BEGIN].sum())
+        return pa.table({"shard": [shard], "tokens": [int(count[real].sum())], "distinct": [int(real.sum())], "texts": [texts]})
 
     return build
 
 
-def _chance(stored: np.ndarray) -> np.ndarray:
-    """The probability behind a stored number of steps."""
-    return np.exp2(stored.astype(np.float64) / -STEPS)
-
-
 def _relative(begin: np.ndarray, size: np.ndarray, follower: np.ndarray) -> np.ndarray:
-    """A follower's place in the rising sequence: its 32-bit hash, stretched over the range of
+    """A follower's place in the rising sequence: its 31-bit hash, stretched over the range of
     its context's followers, which begins at ``begin``."""
-    return (begin << _HALF) + size * follower.astype(np.uint64)
+    return (begin << np.uint64(16)) + (size * follower.astype(np.uint64) >> np.uint64(15))
 
 
 def _write(uri: str, arrays: list[np.ndarray]) -> None:
@@ -176,7 +205,6 @@ def _map(uri: str) -> list[np.ndarray]:
 class Shard:
     words: np.ndarray
     counts: np.ndarray
-    rest: np.ndarray
     stored: np.ndarray
     pointers: EliasFano
     followers: EliasFano
@@ -187,30 +215,30 @@ class Shard:
         return np.where(self.words[at] == hashes, at, -1)
 
     def follow(self, context: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """The discounted probability that each word follows its context (a place here)."""
+        """How often each word follows its context (a place here)."""
         begin = self.pointers.get(context)
         size = self.pointers.get(context + 1) - begin
-        chance, some = np.zeros(len(context)), np.flatnonzero(size)
-        sought = _relative(begin[some].astype(np.uint64), size[some].astype(np.uint64), hashes[some] >> _HALF)
+        seen, some = np.zeros(len(context)), np.flatnonzero(size)
+        sought = _relative(begin[some].astype(np.uint64), size[some].astype(np.uint64), hashes[some] >> _UPPER)
         at = self.followers.find(sought)
-        chance[some[at >= 0]] = _chance(self.stored[at[at >= 0]])
-        return chance
+        seen[some[at >= 0]] = COUNTS[self.stored[at[at >= 0]]]
+        return seen
 
 
 @lru_cache(maxsize=4096)
 def _shard(uri: str) -> Shard:
-    word, counts, rest, stored, *coded = _map(uri)
+    word, counts, stored, *coded = _map(uri)
     pointers, followers = (EliasFano(int(c[0][0]), *c[1:]) for c in (coded[:4], coded[4:]))
-    return Shard(word, counts, rest, stored, pointers, followers)
+    return Shard(word, counts, stored, pointers, followers)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``shards`` of the trie in ``folder``, by the first ``shard_bits`` of a word's hash, and
-    the number of training texts, tokens and distinct tokens."""
+    """``shards`` of the trie in ``folder``, what lies where in them, and the number of training
+    texts, tokens and distinct tokens."""
 
     folder: str
-    shard_bits: int
+    places: Places
     shards: frozenset[int]
     texts: int
     tokens: int
@@ -219,53 +247,64 @@ class LanguageModel:
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Tokens, known tokens, and log10 probabilities by word counts and by the model."""
         hashes, tokens, bounds = token_hashes(texts)
-        shard_of = (hashes >> np.uint64(64 - self.shard_bits)).astype(np.int64) if self.shard_bits else np.zeros(len(hashes), np.int64)
         pair, which = np.unique(contexts(tokens, bounds) * len(hashes) + tokens, return_inverse=True)
         first, second = pair // len(hashes), pair % len(hashes)
-        counts, place, rest = np.zeros(len(hashes)), np.full(len(hashes), -1), np.ones(len(hashes))
-        follows = np.zeros(len(pair))
-        by_shard, pairs_by_shard = np.argsort(shard_of, kind="stable"), np.argsort(shard_of[first], kind="stable")
-        every = np.arange((1 << self.shard_bits) + 1)
-        cuts, pair_cuts = (np.searchsorted(shard_of[x], every) for x in (by_shard, first[pairs_by_shard]))
+        shard_of, shard_of_pair = self.places.of_words(hashes), self.places.of_pairs(hashes[first], hashes[second])
+        frequent = np.flatnonzero(self.places.spread(hashes))
+        counts, place, seen = np.zeros(len(hashes)), np.full(len(hashes), -1), np.zeros(len(pair))
+        by_shard, pairs_by_shard = np.argsort(shard_of, kind="stable"), np.argsort(shard_of_pair, kind="stable")
+        every = np.arange((1 << self.places.bits) + 1)
+        cuts, pair_cuts = np.searchsorted(shard_of[by_shard], every), np.searchsorted(shard_of_pair[pairs_by_shard], every)
         for s in self.shards:
-            here = by_shard[cuts[s] : cuts[s + 1]]
-            if not len(here):
-                continue
             shard = _shard(f"{self.folder}/{s}")
-            at = shard.find(hashes[here])
-            place[here] = at
-            here, at = here[at >= 0], at[at >= 0]
-            counts[here], rest[here] = shard.counts[at], shard.rest[at]
+            here = by_shard[cuts[s] : cuts[s + 1]]
+            place[here] = shard.find(hashes[here])
+            here = here[place[here] >= 0]
+            counts[here] = shard.counts[place[here]]
+            place[frequent] = shard.find(hashes[frequent])
             pairs = pairs_by_shard[pair_cuts[s] : pair_cuts[s + 1]]
             pairs = pairs[place[first[pairs]] >= 0]
-            follows[pairs] = shard.follow(place[first[pairs]], hashes[second[pairs]])
+            seen[pairs] = shard.follow(place[first[pairs]], hashes[second[pairs]])
+        before = counts[first]
         counts[0], counts[1] = 0, self.texts
-        alone = (counts + 1) / (self.tokens + self.distinct + 1)
-        each = np.stack([(counts > 0)[second], np.log10(alone)[second], np.log10(follows + rest[first] * alone[second])], axis=1)
+        alone = ((counts + 1) / (self.tokens + self.distinct + 1))[second]
+        chance = (seen + PRIOR * alone) / (before + PRIOR)
+        each = np.stack([(counts > 0)[second], np.log10(alone), np.log10(chance)], axis=1)
         total = np.add.reduceat(each[which], bounds[:-1], axis=0)
         return {"n_tokens": np.diff(bounds), "n_known": total[:, 0].astype(np.int64), "base_score": total[:, 1], "score": total[:, 2]}
 
 
+def _frequent(docs: DataFrame, shards: int) -> np.ndarray:
+    """Hashes (rising) of the words that would outweigh a quarter of a shard, in a bounded sample of texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.pieces(batches):
+            hashes, tokens, bounds = token_hashes(batch["text"])
+            word, n = np.unique(contexts(tokens, bounds), return_counts=True)
+            yield pa.record_batch({"word": hashes[word].view(np.int64), "n": n})
+
+    sample = tables.thinned(docs, "doc_id", SAMPLED_TEXTS).select("text")
+    counted = sample.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    whole = counted.agg(F.sum("n").alias("total"))
+    often = F.col("n") > F.col("total") * max(LEAST_SHARE, 1 / (4 * shards))
+    rows = counted.join(F.broadcast(whole), often).select("word").collect()  # at most one over the least share
+    return np.sort(np.array([r["word"] for r in rows], dtype=np.int64).view(np.uint64))
+
+
 def fit(docs: DataFrame) -> LanguageModel:
     """Count every text of ``docs`` and write the trie to the run's shared folder. A null text
     counts as empty."""
     folder = session.work_dir(docs.sparkSession, "language-model")
     folder = folder if "://" in folder else f"file://{folder}" if folder.startswith("/") else folder
     characters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard_bits = max(0, int(np.ceil(np.log2(max(1, characters) / SHARD_CHARACTERS))))
-    pairs = docs.select("text").mapInArrow(count_pairs, "first long, second long, n long")
-    pairs = pairs.groupBy("first", "second").agg(F.sum("n").alias("n"))
-    # Rare followers count together, so a frequent word has no row for each of them.
-    second = F.when(F.col("n") >= LEAST_PAIRS, F.col("second")).otherwise(-1)
-    pairs = pairs.select("first", second.alias("second"), "n").groupBy("first", "second").agg(F.sum("n").alias("n"))
-    shard = F.shiftrightunsigned("first", 64 - shard_bits) if shard_bits else F.lit(0).cast("long")
-    built = pairs.withColumn("shard", shard).groupBy("shard").applyInArrow(
-        _build(f"{folder}/trie"), "shard long, tokens long, distinct long, texts long"
-    )
+    bits = max(0, int(np.ceil(np.log2(max(1, characters) / SHARD_CHARACTERS))))
+    places = Places(bits, _frequent(docs, 1 << bits) if bits else np.zeros(0, np.uint64))
+    counted = docs.select("text").mapInArrow(count_pairs(places), PAIRS)
+    built = counted.groupBy("shard").applyInArrow(_build(f"{folder}/trie"), "shard long, tokens long, distinct long, texts long")
     rows = built.collect()  # one row per shard
     texts = sum(r["texts"] for r in rows)
     return LanguageModel(
-        f"{folder}/trie", shard_bits, frozenset(r["shard"] for r in rows), texts,
+        f"{folder}/trie", places, frozenset(r["shard"] for r in rows), texts,
         sum(r["tokens"] for r in rows) + texts, sum(r["distinct"] for r in rows) + (texts > 0),
     )
 
