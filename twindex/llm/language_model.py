@@ -34,7 +34,7 @@ PRIOR = 20.0
 #: Characters of training text behind one shard, about.
 SHARD_CHARACTERS = 16_000_000
 #: Distinct pairs a task holds before it hands its counts on.
-HELD_PAIRS = 3_000_000
+HELD_PAIRS = 1_500_000
 #: Counts in one row on their way to a shard, at most, and in one batch of rows, about.
 HANDED_PAIRS = 1 << 18
 #: Texts in which frequent words are looked for, about, and the least share of all words that counts
