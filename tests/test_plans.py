@@ -75,7 +75,7 @@ def test_months_are_stated_as_ranges(spark):
 def test_batch_lookup_uses_equi_joins_only(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     requests = lookups.validate_requests(tables.read_lookup_requests(spark, tables_dir))
-    rows, status = lookups.answer_requests(requests, tables.read_index(spark, tables_dir))
-    for df in (rows, status):
+    rows = lookups.answer_requests(requests, tables.read_index(spark, tables_dir), True, False)
+    for df in (rows, lookups.request_status(requests, rows)):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

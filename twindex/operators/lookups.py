@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twindex import params
+from twindex.functions.sizing import maybe_broadcast
 
 LOOKUP_COLUMNS = ["base_iso", "date", "rate"]
 
@@ -129,23 +130,25 @@ def day_positions(positioned: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(validated: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Answer validated requests against the index.
+def answer_requests(validated: DataFrame, index: DataFrame, few_bases: bool, small_index: bool) -> DataFrame:
+    """Answer validated requests against the index: ``request_id, base_iso, date, rate``, one row
+    per request and returned index row.
 
-    Returns ``(rows, status)``: ``rows`` has one row per request and returned index
-    row (``request_id, base_iso, date, rate``); ``status`` one row per request with
-    its mode, status and detail, where an empty latest lookup is 404 'No data found'.
+    Most requests may ask for one base. ``few_bases`` states that the index was found to have few
+    bases; what it says of each base is then broadcast, so requests stay where they are. The same
+    holds for its days if ``small_index`` states that it has few rows; else requests meet these by
+    base and day, which spreads a base over its days.
     """
     idx = index.select(*LOOKUP_COLUMNS)
     req = validated.where(F.col("mode") != "error")
 
     latest = req.where(F.col("mode") == "latest").select("request_id", "base_iso").join(
-        latest_per_base(idx), "base_iso", "inner"
+        maybe_broadcast(latest_per_base(idx), few_bases), "base_iso", "inner"
     )
     point = (
         req.where(F.col("mode") == "point")
         .select("request_id", "base_iso", F.col("at_date").alias("date"))
-        .join(idx, ["base_iso", "date"], "inner")
+        .join(maybe_broadcast(idx, small_index), ["base_iso", "date"], "inner")
     )
 
     positioned = series_positions(idx)
@@ -156,7 +159,7 @@ def answer_requests(validated: DataFrame, index: DataFrame) -> tuple[DataFrame,
     ranges = (
         req.where(F.col("mode") == "range")
         .select("request_id", "base_iso", "start_date", "end_date", "row_limit")
-        .join(spans, "base_iso", "inner")
+        .join(maybe_broadcast(spans, few_bases), "base_iso", "inner")
         .where((F.col("start_date") <= F.col("end_date")) & (F.col("start_date") <= F.col("_last")) & (F.col("end_date") >= F.col("_first")))
         .withColumn("_s", F.greatest("start_date", "_first"))
         .withColumn("_e", F.least("end_date", "_last"))
@@ -167,8 +170,8 @@ def answer_requests(validated: DataFrame, index: DataFrame) -> tuple[DataFrame,
     )
     end_days = days.select("base_iso", F.col("day").alias("_e"), F.col("le_pos").alias("_to"))
     bounded = (
-        ranges.join(before_start, ["base_iso", "_s"], "left")
-        .join(end_days, ["base_iso", "_e"], "inner")
+        ranges.join(maybe_broadcast(before_start, small_index), ["base_iso", "_s"], "left")
+        .join(maybe_broadcast(end_days, small_index), ["base_iso", "_e"], "inner")
         .withColumn("_from", F.coalesce(F.col("_before"), F.lit(0)) + 1)
         .withColumn("_to", F.least(F.col("_to"), F.col("_from") + F.col("row_limit") - 1))
         .where(F.col("_from") <= F.col("_to"))
@@ -176,16 +179,20 @@ def answer_requests(validated: DataFrame, index: DataFrame) -> tuple[DataFrame,
     wanted = bounded.select(
         "request_id", "base_iso", F.explode(F.sequence("_from", "_to")).alias("pos")
     )
-    ranged = wanted.join(positioned, ["base_iso", "pos"], "inner").select(
+    ranged = wanted.join(maybe_broadcast(positioned, small_index), ["base_iso", "pos"], "inner").select(
         "request_id", *LOOKUP_COLUMNS
     )
 
     cols = ["request_id", *LOOKUP_COLUMNS]
-    rows = latest.select(*cols).unionByName(point.select(*cols)).unionByName(ranged.select(*cols))
+    return latest.select(*cols).unionByName(point.select(*cols)).unionByName(ranged.select(*cols))
 
+
+def request_status(validated: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per request with its mode, status, detail and number of ``rows``; an empty
+    latest lookup is 404 'No data found'."""
     answered = rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_rows"))
     empty_latest = (F.col("mode") == "latest") & F.col("n_rows").isNull()
-    status = validated.join(answered, "request_id", "left").select(
+    return validated.join(answered, "request_id", "left").select(
         "request_id",
         "mode",
         F.when(empty_latest, F.lit(404)).otherwise(F.col("status")).cast("int").alias("status"),
@@ -194,7 +201,6 @@ def answer_requests(validated: DataFrame, index: DataFrame) -> tuple[DataFrame,
         "row_limit",
         F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
     )
-    return rows, status
 
 
 def json_records(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twindex import params, schemas
+from twindex.functions.dates import as_utc
+from twindex.operators import checks
 from twindex.operators import index as index_ops
 from twindex.operators import rebase as rebase_ops
 from twindex.operators import weighting
@@ -129,6 +131,32 @@ def update_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def publish_checked_load(
+    run: Run, load: DataFrame, stored: DataFrame, weights: DataFrame, stored_index: DataFrame
+) -> DataFrame:
+    """Store the rows of ``load`` that pass the checks declared for rates, and update the index from them.
+
+    Rows that break a check go to the run's ``set_aside`` table with the first ``reason``; of rows that
+    share a key all but the survivor do. Nothing else of them is stored. Returns the index.
+    """
+    sorted_out = checks.sort_out(load.select(*schemas.RATE_COLUMNS), as_utc(run.as_of).date()).checkpoint(eager=True)
+    sorted_out.where("reason IS NOT NULL").write.parquet(run.path("set_aside"))
+    sound = sorted_out.where("reason IS NULL").drop("reason")
+    path = run.path("rates")
+    sink.append_first_load(run.spark, stored.select(*schemas.RATE_COLUMNS), path, schemas.RATE_KEY)
+    sink.upsert(run.spark, sound, path, schemas.RATE_KEY)
+    rates = sink.read(run.spark, path).select(*schemas.RATE_COLUMNS)
+    return refresh_index(run, rates, weights, stored_index, run.path("index"))
+
+
+def publish_checked_updates(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The staged updates checked, stored and published in the index."""
+    run = start(spark, tables_dir, "publish_checked_load", as_of)
+    return publish_checked_load(
+        run, run.table("rate_updates"), run.table("fx_rates"), run.weights(), run.table("published_index")
+    )
+
+
 def index_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published index values that are missing, stale or different from a full rebuild."""
     run = start(spark, tables_dir, "twi_drift")

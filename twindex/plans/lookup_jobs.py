@@ -54,10 +54,12 @@ def validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer(run: Run) -> DataFrame:
-    """Answer the request table, write the per-request status table, return the rows."""
-    validated = lookups.validate_requests(run.table("lookup_requests"))
-    rows, status = lookups.answer_requests(validated, run.table("published_index"))
-    status.write.mode("overwrite").parquet(run.path("request_status"))
+    """Answer the request table; returns the stored answers. The status table is drawn up from these."""
+    validated, index = lookups.validate_requests(run.table("lookup_requests")), run.table("published_index")
+    answers = lookups.answer_requests(validated, index, run.small(index.select("base_iso").distinct()), run.small(index))
+    answers.write.parquet(run.path("answers"))
+    rows = run.spark.read.schema(answers.schema).parquet(run.path("answers"))
+    lookups.request_status(validated, rows).write.parquet(run.path("request_status"))
     return rows
 
 

@@ -84,6 +84,14 @@ def upsert_batch(run: Run, stored: DataFrame, incoming: DataFrame, path: str) ->
     return sink.read(run.spark, path)
 
 
+def upsert_updates_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same merge run again on its own result, as after a retried load."""
+    run = start(spark, tables_dir, "index_repeat_upsert")
+    upsert_batch(run, run.table("fx_rates"), run.table("rate_updates"), run.path("rates"))
+    stored = upsert_batch(run, run.table("fx_rates"), run.table("rate_updates"), run.path("rates"))
+    return stored.select(*schemas.RATE_COLUMNS)
+
+
 def upsert_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the staged updates into the stored rates by key, replacing whole rows."""
     run = start(spark, tables_dir, "sink_upsert")

@@ -518,3 +518,12 @@ DAILY_INDEX = (
     "WITH staged AS (" + QUARANTINING_LOAD + "),"
     + weighted_over("staged") + BASKET_OF_WEIGHTED + _CHANGED + _FRESH_PAIRS_UPSERTED
 )
+
+# The updates without rows that break a check of stored rates, merged, and the index updated from them.
+CHECKED_INDEX = (
+    "WITH checked AS (" + _upsert("""
+    SELECT * FROM rate_updates
+    WHERE base_iso IS NOT NULL AND to_iso IS NOT NULL AND date <= DATE '2026-12-31'
+      AND rate IS NOT NULL AND created_at IS NOT NULL AND updated_at IS NOT NULL""") + "),"
+    + weighted_over("checked") + BASKET_OF_WEIGHTED + _CHANGED + _FRESH_PAIRS_UPSERTED
+)

@@ -40,9 +40,9 @@ def _clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartitionByRange(*cluster).sortWithinPartitions(*cluster, "date")
 
 
-def _write(df: DataFrame, path: str, keys: list[str], held: dict | None = None) -> None:
+def _write(df: DataFrame, path: str, keys: list[str], held: dict | None = None, batch: str | None = None) -> None:
     """Write ``df`` (with its month) and switch the table to it and to what ``held``, an
-    earlier pointer, says of other months and columns."""
+    earlier pointer, says of other months and columns. ``batch`` tells what was merged in."""
     spark, write = df.sparkSession, f"write={uuid.uuid4().hex}"
     _clustered(df, keys).write.partitionBy(PARTITION).parquet(join(path, write))
     months = {m: write for m in months_in(spark, join(path, write))}
@@ -51,7 +51,7 @@ def _write(df: DataFrame, path: str, keys: list[str], held: dict | None = None)
         months = held["months"] | months
         fields = {f.name: f for f in T.StructType.fromJson(held["schema"]).fields} | fields
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields.values()])
-    write_pointer(spark, path, {"schema": schema.jsonValue(), "months": months})
+    write_pointer(spark, path, {"schema": schema.jsonValue(), "months": months, "batch": batch})
 
 
 def _dated(df: DataFrame) -> DataFrame:
@@ -119,18 +119,17 @@ def survivors(incoming: DataFrame, keys: list[str], rule: Survivor = LATEST_STAM
 def merge_rows(target: DataFrame, batch: DataFrame, keys: list[str], small_batch: bool) -> DataFrame:
     """Target rows whose key equals no batch key, plus the batch rows.
 
-    Rows with a NULL key match no key: the target's stay, repeats included, and the batch's
-    are added unless the target has them already, so that merging a batch again changes
-    nothing. Columns new in either side are added, NULL in the other.
+    Rows with a NULL key match no key: the target's stay and the batch's are added, repeats
+    included. Columns new in either side are added, NULL in the other.
     """
     batch_keys = batch.select(*keys).dropna().dropDuplicates()
     kept = target.join(maybe_broadcast(batch_keys, small_batch), keys, "left_anti")
-    unkeyed = functools.reduce(operator.or_, [F.col(k).isNull() for k in keys])
-    known = target.where(unkeyed).select(
-        *(F.col(f.name) if f.name in target.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema)
-    )
-    added = batch.where(~unkeyed).unionByName(batch.where(unkeyed).exceptAll(known))
-    return kept.unionByName(added, allowMissingColumns=True)
+    return kept.unionByName(batch, allowMissingColumns=True)
+
+
+def _digest(columns: list[str]) -> Column:
+    """The sum of the rows' hashes, whatever their order; NULLs count by their place."""
+    return F.sum(F.xxhash64(*columns, *(F.col(c).isNull() for c in columns)).cast("decimal(38,0)"))
 
 
 def insert_missing(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str]) -> int:
@@ -167,7 +166,8 @@ def upsert(
     """Merge ``incoming`` into the table at ``path`` by ``keys``; returns rows written.
 
     Incoming rows sharing a full key reduce to one survivor, which replaces the
-    stored row(s) of that key in all columns; rows with a NULL key are added. Only
+    stored row(s) of that key in all columns; rows with a NULL key are added. The table notes
+    the last batch merged, so a load that is retried after it succeeded changes nothing. Only
     the months the batch touches are read and rewritten. The batch is checkpointed to
     the shared folder first, so that it is computed once and a lost executor does
     not recompute it from its sources. A missing table is created by appending.
@@ -176,17 +176,17 @@ def upsert(
     if checkpoint_batch:
         batch = batch.checkpoint(eager=True)
     # One row per touched month (a handful per load), giving the row count as well.
-    counts = batch.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows")).collect()
+    counts = batch.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows"), _digest(incoming.columns).alias("digest")).collect()
     per_month = {r[PARTITION]: r["rows"] for r in counts}
-    written = sum(per_month.values())
+    written, merged_in = sum(per_month.values()), str(sum(r["digest"] for r in counts))
     held = read_pointer(spark, path)
     if held is None:
-        _write(batch, path, keys)
+        _write(batch, path, keys, batch=merged_in)
+        return written
+    if not written or held.get("batch") == merged_in:
         return written
-    if not written:
-        return 0
     # The batch's row count bounds its distinct keys, so it is the size check.
     small = written <= params.BROADCAST_MAX_ROWS
     merged = merge_rows(read_stored(spark, path, list(per_month)), batch, keys, small)
-    _write(merged, path, keys, held)
+    _write(merged, path, keys, held, merged_in)
     return written
