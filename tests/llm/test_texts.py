@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD
-from twindex.llm import bpe, language_id, language_model, licenses, minhash, mixing, quality, toxicity
+from twindex.llm import bpe, language_id, language_model, license_texts, licenses, minhash, mixing, quality, toxicity
 from twindex.llm.elias_fano import EliasFano
 
 
@@ -48,6 +48,22 @@ def test_licenses_are_found_where_their_phrases_stand(corpus):
     assert licenses.scan_licenses(corpus(texts).limit(0)).count() == 0
 
 
+def test_license_texts_are_found_without_their_names(corpus):
+    """Copies with punctuation and another line length, with words added and left out, and parts too small to count."""
+    copy = lambda x: "Copyright 1999 A. N. Author\n" + x.text.capitalize().replace(" the ", " the\n").replace(" and ", ", and ")
+    edited = lambda x: copy(x).replace("this software", "this fine little software", 1).replace("copyright notice", "notice", 1)
+    texts = [(i, copy(x)) for i, x in enumerate(license_texts.WORDINGS)]
+    texts += [(100 + i, "word " * i + edited(x)) for i, x in enumerate(license_texts.WORDINGS)]
+    texts += [(200, "merge, publish, distribute, sublicense, and/or sell"), (201, "redistributions restriction furnished hereby " * 50)]
+    texts += [(202, "// SPDX-License-Identifier: MIT"), (203, "Mozilla Public License Version 2.0"), (204, "a permission to copy")]
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(corpus(texts)).collect()}
+    for i, wording in enumerate(license_texts.WORDINGS):
+        assert wording.label in got[i]["labels"].split(",") and got[i]["score"] == 1
+        assert wording.label in got[100 + i]["labels"].split(",") and got[i]["labels"] == got[100 + i]["labels"]
+    assert [got[i]["labels"] for i in range(200, 205)] == ["", "", "mit", "mpl,mpl-2.0", ""]
+    assert got[0]["base_labels"] == "" and got[0]["n_base"] == 0
+
+
 def test_fingerprints_of_edits(corpus):
     draw = np.random.default_rng(2)
     texts = [(3 * i, " ".join(f"é{x}" for x in draw.integers(0, 999, 20 + 40 * i))) for i in range(30)]
