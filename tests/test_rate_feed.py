@@ -9,7 +9,9 @@ import urllib.error
 
 import pandas as pd
 
+from twindex import schemas
 from twindex.sources import rate_feed
+from twindex.sources.feed_format import RateFeed
 
 
 class _Response(io.BytesIO):
@@ -72,3 +74,29 @@ def test_fetch_rates_answers_every_request_once(spark):
         assert row.http_status == 200
         assert row.fetched_at == dt.datetime(2026, 2, 1, 12)
     assert all(r.payload_id is not None for r in got)
+
+
+def test_the_feed_reads_as_a_data_source(spark):
+    """A stand-in provider that times out on the 5th."""
+    class StandIn(RateFeed):
+        @classmethod
+        def name(cls):
+            return "stand_in_feed"
+
+        def fetcher(self):
+            def answer(requests):
+                late = [d.day == 5 for d in requests["request_date"]]
+                body = [None if x else f"{b} {s}" for x, b, s in zip(late, requests["request_base"], requests["symbols"])]
+                at = [dt.datetime(2026, 2, 1, 12, tzinfo=dt.timezone.utc)] * len(requests)
+                return pd.DataFrame({"fetched_at": at, "http_status": [None if x else 200 for x in late], "body": body})
+
+            return answer
+
+    spark.dataSource.register(StandIn)
+    feed = spark.read.format("stand_in_feed").option("start", "2026-01-01").option("end", "2026-01-10")
+    rows = feed.option("span", 4).option("baskets", '{"EUR": "USD,GBP", "CHF": "EUR"}').load()
+    assert rows.schema == schemas.PAYLOADS and rows.rdd.getNumPartitions() == 6
+    got = sorted((r["request_base"], r["request_date"].day, r["http_status"], r["body"], r["fetched_at"]) for r in rows.collect())
+    at, days = dt.datetime(2026, 2, 1, 12), range(1, 11)
+    expected = [(b, d, *((None, None) if d == 5 else (200, f"{b} {s}")), at) for b, s in (("CHF", "EUR"), ("EUR", "USD,GBP")) for d in days]
+    assert got == expected and rows.select("payload_id").distinct().count() == 20
