@@ -164,3 +164,13 @@ def test_missing_rows_are_inserted_and_stored_ones_kept(spark, tmp_path):
     assert sink.insert_missing(spark, rates(spark, ("USD", 1, 1), (None, 2, 2)), path, schemas.RATE_KEY) == 2
     assert sink.insert_missing(spark, rates(spark, ("USD", 1, 7), (None, 2, 7), ("GBP", 1, 3)), path, schemas.RATE_KEY) == 1
     assert held(spark, path) == [("", 2, 2), ("GBP", 1, 3), ("USD", 1, 1)]
+
+
+def test_an_empty_batch_changes_nothing(spark, tmp_path):
+    path, nothing = str(tmp_path / "table"), spark.createDataFrame([], schemas.RATES)
+    for change in (sink.upsert, sink.insert_missing):
+        assert change(spark, nothing, path + change.__name__, schemas.RATE_KEY) == 0
+        assert change(spark, rates(spark, ("USD", 1, 1)), path + change.__name__, schemas.RATE_KEY) == 1
+        for empty in (nothing, nothing.limit(0), rates(spark, ("USD", 2, 2)).where("false")):
+            assert change(spark, empty, path + change.__name__, schemas.RATE_KEY) == 0
+        assert held(spark, path + change.__name__) == [("USD", 1, 1)]

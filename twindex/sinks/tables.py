@@ -18,7 +18,7 @@ import operator
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,6 +132,18 @@ def _digest(columns: list[str]) -> Column:
     return F.sum(F.xxhash64(*columns, *(F.col(c).isNull() for c in columns)).cast("decimal(38,0)"))
 
 
+def _settled(batch: DataFrame, columns: list[str]) -> tuple[DataFrame, int, list[str | None], str]:
+    """Checkpoint a batch (with its month); its rows, months and digest are gathered in the same job."""
+    seen = Observation()
+    undated = "undated"
+    batch = batch.observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.collect_set(F.coalesce(PARTITION, F.lit(undated))).alias("months"),
+        _digest(columns).alias("digest"),
+    ).checkpoint(eager=True)
+    found = seen.get
+    return batch, found["rows"], [None if m == undated else m for m in found["months"]], str(found["digest"])
+
+
 def insert_missing(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str]) -> int:
     """Add the rows of ``incoming`` whose key the table at ``path`` lacks; returns how many.
 
@@ -139,20 +151,17 @@ def insert_missing(spark: SparkSession, incoming: DataFrame, path: str, keys: li
     is computed once; keys are compared exactly, NULLs included. Only the months that gain rows are
     rewritten. A missing table is created.
     """
-    batch = incoming.withColumn(PARTITION, month_of()).checkpoint(eager=True)
+    batch, added, months, _ = _settled(incoming.withColumn(PARTITION, month_of()), incoming.columns)
     held = read_pointer(spark, path)
-    if held is not None:
-        months = [r[PARTITION] for r in batch.select(PARTITION).distinct().collect()]
+    if held is not None and added:
         known = read_stored(spark, path, months).select(*(F.col(k).alias(f"_{k}") for k in keys))
         same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-        batch = batch.join(known, same, "left_anti").checkpoint(eager=True)
-    counts = batch.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows")).collect()
+        batch, added, months, _ = _settled(batch.join(known, same, "left_anti"), incoming.columns)
     if held is None:
         _write(batch, path, keys)
-    elif counts:
-        stored = read_stored(spark, path, [r[PARTITION] for r in counts])
-        _write(stored.unionByName(batch, allowMissingColumns=True), path, keys, held)
-    return sum(r["rows"] for r in counts)
+    elif added:
+        _write(read_stored(spark, path, months).unionByName(batch, allowMissingColumns=True), path, keys, held)
+    return added
 
 
 def upsert(
@@ -161,7 +170,6 @@ def upsert(
     path: str,
     keys: list[str],
     rule: Survivor = LATEST_STAMP,
-    checkpoint_batch: bool = True,
 ) -> int:
     """Merge ``incoming`` into the table at ``path`` by ``keys``; returns rows written.
 
@@ -173,12 +181,7 @@ def upsert(
     not recompute it from its sources. A missing table is created by appending.
     """
     batch = survivors(incoming, keys, rule).withColumn(PARTITION, month_of())
-    if checkpoint_batch:
-        batch = batch.checkpoint(eager=True)
-    # One row per touched month (a handful per load), giving the row count as well.
-    counts = batch.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows"), _digest(incoming.columns).alias("digest")).collect()
-    per_month = {r[PARTITION]: r["rows"] for r in counts}
-    written, merged_in = sum(per_month.values()), str(sum(r["digest"] for r in counts))
+    batch, written, months, merged_in = _settled(batch, incoming.columns)
     held = read_pointer(spark, path)
     if held is None:
         _write(batch, path, keys, batch=merged_in)
@@ -187,6 +190,6 @@ def upsert(
         return written
     # The batch's row count bounds its distinct keys, so it is the size check.
     small = written <= params.BROADCAST_MAX_ROWS
-    merged = merge_rows(read_stored(spark, path, list(per_month)), batch, keys, small)
+    merged = merge_rows(read_stored(spark, path, months), batch, keys, small)
     _write(merged, path, keys, held, merged_in)
     return written
