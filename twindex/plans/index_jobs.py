@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twindex import params, schemas
 from twindex.functions.dates import as_utc
-from twindex.operators import checks
+from twindex.operators import chained, checks
 from twindex.operators import index as index_ops
 from twindex.operators import rebase as rebase_ops
 from twindex.operators import weighting
@@ -157,6 +157,32 @@ def publish_checked_updates(spark: SparkSession, tables_dir: str, as_of: dt.date
     )
 
 
+def index_without_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index linked from day to day, which missing quotes do not move."""
+    run = start(spark, tables_dir, "index_without_gaps")
+    weights = run.weights()
+    return chained.chained_index(
+        chained.used_rates(run.table("fx_rates")), chained.used_weights(weights), small=run.small(weights)
+    )
+
+
+def index_from_one_base(spark: SparkSession, tables_dir: str, through: str = "USD") -> DataFrame:
+    """The linked index of every base from quotes against one currency alone."""
+    run = start(spark, tables_dir, "index_from_one_base")
+    weights, small = chained.used_weights(run.weights()), run.small(run.weights())
+    prices = chained.used_rates(run.table("fx_rates").where(F.col("to_iso") == through))
+    return chained.chained_index(chained.cross_rates(prices, weights, through, small), weights, small=small)
+
+
+def switch_basket(run: Run, later: DataFrame, since: dt.date) -> DataFrame:
+    """The linked index with the weights ``later`` from the day ``since`` on; earlier days stay as they were."""
+    weights = run.weights()
+    index = chained.chained_index(
+        chained.used_rates(run.table("fx_rates")), chained.used_weights(weights), later, since, run.small(weights)
+    )
+    return index.select("base_iso", "date", "rate")
+
+
 def index_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published index values that are missing, stale or different from a full rebuild."""
     run = start(spark, tables_dir, "twi_drift")

@@ -527,3 +527,51 @@ CHECKED_INDEX = (
       AND rate IS NOT NULL AND created_at IS NOT NULL AND updated_at IS NOT NULL""") + "),"
     + weighted_over("checked") + BASKET_OF_WEIGHTED + _CHANGED + _FRESH_PAIRS_UPSERTED
 )
+
+
+def linked_over(rates: str, later_weight: str = "weight") -> str:
+    """The index linked from day to day, over the used rates named; ``later_weight`` is the weight
+    of a currency in a change that ends on the day ``date``."""
+    return f"""
+weights AS (
+    SELECT base_iso, to_iso, sum(weight) AS weight, count(*) OVER (PARTITION BY base_iso) AS n FROM basket_weights
+    WHERE weight > 0 AND weight <= 1 AND base_iso IS NOT NULL AND to_iso IS NOT NULL GROUP BY base_iso, to_iso
+),
+quotes AS (SELECT r.*, w.weight, w.n FROM {rates} r JOIN weights w ON w.base_iso = r.base_iso AND w.to_iso = r.to_iso),
+days AS (
+    SELECT *, row_number() OVER (PARTITION BY base_iso ORDER BY date) AS k FROM (SELECT DISTINCT base_iso, date FROM quotes) d
+),
+levels AS (
+    SELECT d.base_iso, d.date, d.k, q.to_iso, q.weight, q.n, q.rate, q.date AS quoted
+    FROM days d JOIN quotes q ON q.base_iso = d.base_iso AND q.date BETWEEN d.date - 7 AND d.date
+    QUALIFY row_number() OVER (PARTITION BY d.base_iso, d.date, q.to_iso ORDER BY q.date DESC) = 1
+),
+changes AS (
+    SELECT l.base_iso, l.k, sum(l.rate * l.{later_weight}) / sum(p.rate * l.{later_weight}) AS change
+    FROM levels l JOIN levels p ON p.base_iso = l.base_iso AND p.to_iso = l.to_iso AND p.k = l.k - 1 GROUP BY l.base_iso, l.k
+),
+carried AS (SELECT base_iso, k, CAST(count(*) FILTER (WHERE quoted < date) AS INTEGER) AS n_carried FROM levels GROUP BY base_iso, k),
+linked AS (
+    SELECT d.base_iso, d.date, 100 * product(coalesce(c.change, 1)) OVER (PARTITION BY d.base_iso ORDER BY d.k) AS rate, x.n_carried
+    FROM days d JOIN carried x ON x.base_iso = d.base_iso AND x.k = d.k
+    LEFT JOIN changes c ON c.base_iso = d.base_iso AND c.k = d.k
+)"""
+
+
+_USED_RATES = """
+used AS (
+    SELECT base_iso, to_iso, date, rate FROM fx_rates
+    WHERE base_iso IS NOT NULL AND to_iso IS NOT NULL AND date IS NOT NULL AND isfinite(rate) AND rate > 0
+    QUALIFY row_number() OVER (PARTITION BY base_iso, to_iso, date ORDER BY updated_at DESC NULLS LAST, rate DESC) = 1
+),"""
+
+LINKED_INDEX = "WITH" + _USED_RATES + linked_over("used") + " SELECT base_iso, date, rate, n_carried FROM linked"
+
+LINKED_INDEX_FROM_DOLLARS = "WITH" + _USED_RATES + """
+others AS (SELECT base_iso AS code, date, rate AS price FROM used WHERE to_iso = 'USD' AND base_iso <> 'USD'),
+prices AS (SELECT * FROM others UNION ALL SELECT DISTINCT 'USD', date, 1.0 FROM others),
+crossed AS (
+    SELECT b.code AS base_iso, q.code AS to_iso, b.date, b.price / q.price AS rate
+    FROM prices b JOIN prices q ON q.date = b.date AND q.code <> b.code
+    WHERE (b.code, q.code) IN (SELECT (base_iso, to_iso) FROM basket_weights)
+),""" + linked_over("crossed") + " SELECT base_iso, date, rate, n_carried FROM linked"
