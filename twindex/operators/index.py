@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from twindex import schemas
 from twindex.functions.dates import instant_lit
+from twindex.functions.sizing import maybe_broadcast
 from twindex.operators.rebase import index_level, rebased
 from twindex.operators.weighting import basket_with_stamps, product
 
@@ -106,6 +107,21 @@ def drift(rebuilt: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def revisions(answers: DataFrame, weights: DataFrame, small_weights: bool = False) -> DataFrame:
+    """Each base's index from the rates first answered, beside that from the latest ones.
+
+    ``answers`` has both per rate key, as ``first`` and ``latest``. ``n_revised`` counts the day's weighted
+    currencies whose two rates differ. A revision on the base date moves all later rows.
+    """
+    weighted = answers.join(maybe_broadcast(weights, small_weights), schemas.WEIGHT_KEY)
+    daily = weighted.groupBy("base_iso", "date").agg(
+        F.sum(F.col("first") * F.col("weight")).alias("first"), F.sum(F.col("latest") * F.col("weight")).alias("latest"),
+        F.count_distinct(F.when(F.col("first") != F.col("latest"), F.col("to_iso"))).cast("int").alias("n_revised"),
+    )
+    level = lambda c: index_level(F.col(c), F.min_by(c, "date").over(Window.partitionBy("base_iso")))
+    return daily.select("base_iso", "date", level("first").alias("first_rate"), level("latest").alias("latest_rate"), "n_revised")
+
+
 def change_drivers(weighted: DataFrame) -> DataFrame:
     """Index points that each currency added to, or took from, its base's index in a month.
 

@@ -73,6 +73,12 @@ def last_wins(parsed: DataFrame, by: tuple[str, ...] = LATEST_FETCH) -> DataFram
     )
 
 
+def first_and_latest(parsed: DataFrame) -> DataFrame:
+    """One row per (base, currency, date): the rate first answered, and the one that wins in the end."""
+    order = F.struct(*LATEST_FETCH)
+    return parsed.groupBy(*schemas.RATE_KEY).agg(F.min_by("rate", order).alias("first"), F.max_by("rate", order).alias("latest"))
+
+
 def dedupe_last_wins(parsed: DataFrame) -> DataFrame:
     return last_wins(parsed).select(*schemas.RATE_KEY, "rate", "payload_id")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twindex import params, schemas
 from twindex.functions.dates import as_utc
-from twindex.operators import chained, checks
+from twindex.operators import chained, checks, payloads
 from twindex.operators import index as index_ops
 from twindex.operators import rebase as rebase_ops
 from twindex.operators import weighting
@@ -183,6 +183,14 @@ def switch_basket(run: Run, later: DataFrame, since: dt.date) -> DataFrame:
     return index.select("base_iso", "date", "rate")
 
 
+def index_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the provider's later corrections moved each base's index."""
+    run = start(spark, tables_dir, "index_revisions")
+    answers = payloads.first_and_latest(payloads.parse(payloads.classified(run.table("rate_payloads"))))
+    weights = run.weights()
+    return index_ops.revisions(answers, weights, run.small(weights))
+
+
 def index_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published index values that are missing, stale or different from a full rebuild."""
     run = start(spark, tables_dir, "twi_drift")

@@ -575,3 +575,23 @@ crossed AS (
     FROM prices b JOIN prices q ON q.date = b.date AND q.code <> b.code
     WHERE (b.code, q.code) IN (SELECT (base_iso, to_iso) FROM basket_weights)
 ),""" + linked_over("crossed") + " SELECT base_iso, date, rate, n_carried FROM linked"
+
+INDEX_REVISIONS = "WITH" + _CLASSIFIED + """,
+first_wins AS (
+    SELECT * FROM parsed QUALIFY row_number() OVER (
+        PARTITION BY base_iso, to_iso, date ORDER BY fetched_at, request_date, payload_id
+    ) = 1
+),
+both_answers AS (
+    SELECT l.base_iso, l.to_iso, l.date, f.rate AS early, l.rate AS late, w.weight
+    FROM last_wins l JOIN first_wins f ON f.base_iso = l.base_iso AND f.to_iso = l.to_iso AND f.date = l.date
+    JOIN basket_weights w ON w.base_iso = l.base_iso AND w.to_iso = l.to_iso
+),
+baskets AS (
+    SELECT base_iso, date, sum(early * weight) AS early, sum(late * weight) AS late,
+           CAST(count(DISTINCT to_iso) FILTER (WHERE early <> late) AS INTEGER) AS n_revised
+    FROM both_answers GROUP BY base_iso, date
+)
+SELECT b.base_iso, b.date, b.early / z.early * 100.0 AS first_rate, b.late / z.late * 100.0 AS latest_rate, b.n_revised
+FROM baskets b JOIN baskets z ON z.base_iso = b.base_iso AND z.date = (SELECT min(date) FROM baskets m WHERE m.base_iso = b.base_iso)
+"""
