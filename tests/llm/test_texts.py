@@ -146,6 +146,15 @@ def test_language_of_unseen_texts(spark, corpus):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_a_rare_language_is_learned_from_many_texts(spark, corpus, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 40)
+    known = [corpus([(i, babble(x, i, 10)) for i in range(first, last)], x) for x, first, last in (("north", 0, 3000), ("south", 3000, 3003))]
+    model = language_id.fit(known[0].unionByName(known[1]))
+    assert model.languages == ["north", "south"]
+    got = language_id.identify(corpus([(i, babble("south", 9000 + i)) for i in range(20)]), model)
+    assert {r["lang_pred"] for r in got.collect()} == {"south"}
+
+
 def test_quality_of_unseen_texts(spark, corpus):
     def text(i):
         plain = babble("north", i)

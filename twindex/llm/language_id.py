@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from twindex.llm import tables, words
 
 BUCKETS = 1 << 15
-#: Labelled texts that a model is fitted on, at most.
+#: Labelled texts that a model is fitted on, about, the same number for each language that has so many.
 TRAINING_TEXTS = 20_000
 SMOOTHING = 0.5
 UNKNOWN = "und"
@@ -72,9 +72,14 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
-    """Fit on ``text`` and non-null ``lang``, on at most about ``TRAINING_TEXTS`` rows,
-    chosen by ``doc_id``. Without labelled rows every text stays unknown."""
-    sample = tables.thinned(labelled.where("lang is not null and text is not null"), "doc_id", TRAINING_TEXTS)
+    """Fit on ``text`` and non-null ``lang``, on at most about ``TRAINING_TEXTS`` rows, chosen by
+    ``doc_id``. Every language has its share of these, so a rare one is learned from a large corpus too;
+    how common it is counts over all rows. Without labelled rows every text stays unknown."""
+    labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(2**31)) / 2**31
+    shares = [x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(TRAINING_TEXTS / len(sizes) / n))]
+    sample = labelled.where(drawn < F.create_map(*shares)[F.col("lang")]) if sizes else labelled
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
@@ -82,7 +87,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
                 found = np.bincount(ngrams(texts)[0].ravel() + 1, minlength=BUCKETS + 1)
-                found[0] = len(texts)
+                found[0] = len(texts)  # so that a language without letters is known as well
                 seen[lang] = seen.get(lang, 0) + found
         for lang, found in seen.items():
             held = np.flatnonzero(found)
@@ -101,7 +106,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(
         languages,
         np.vstack([weights, np.zeros((1, len(languages)))]).astype(np.float32),
-        np.log(seen[0] / max(1, seen[0].sum())) if languages else np.zeros(0),
+        np.log(np.array([sizes[x] for x in languages]) / sum(sizes.values())) if languages else np.zeros(0),
     )
 
 
