@@ -92,11 +92,15 @@ def test_fingerprints_link_at_three_bits(spark, corpus):
     assert simhash.near_texts(corpus(texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [1, 30, 500])
 @pytest.mark.parametrize("distance", [1, 2, 3, 5])
-def test_no_pair_within_the_distance_is_missed(spark, tmp_path, distance):
+def test_no_pair_within_the_distance_is_missed(spark, tmp_path, monkeypatch, distance, crowd):
+    monkeypatch.setattr(simhash, "CROWD", crowd)
     draw = np.random.default_rng(distance)
     values = [int(x) for x in draw.integers(-(2**63), 2**63, 40)]
     values += [v ^ sum(1 << int(b) for b in draw.choice(63, k, replace=False)) for v in values for k in range(1, 7)]
+    values += [values[0] ^ int(x) for x in draw.integers(0, 2**10, 60)]  # many with the same upper half
+    values += [values[1] ^ (int(x) << 40) for x in draw.integers(0, 2**10, 60)]  # and with the same lower one
     got = simhash.near_fingerprints(spark.createDataFrame([(v,) for v in values], "bits long"), str(tmp_path), distance)
     gap = lambda a, b: bin((a ^ b) & (2**64 - 1)).count("1")
     assert {tuple(r) for r in got.collect()} == {(a, b) for a in set(values) for b in set(values) if a < b and gap(a, b) <= distance}

@@ -20,7 +20,9 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     pairs = settle(_larger_first(links.where("a is not null and b is not null and a <> b")), folder, "links-0")
     state = _state(pairs)
     for step in range(1, 200):
-        pairs = settle(_tie_smaller(_tie_larger(pairs)), folder, f"links-{step}")
+        # The smallest neighbours are stored, so that the join can split the centre of a large star.
+        smallest = settle(_smallest_neighbours(pairs), folder, f"smallest-{step}")
+        pairs = settle(_tie_smaller(_tie_larger(pairs, smallest)), folder, f"links-{step}")
         before, state = state, _state(pairs)
         if state == before:
             break
@@ -40,13 +42,14 @@ def _state(pairs: DataFrame) -> tuple:
     return tuple(pairs.agg(F.count(F.lit(1)), F.sum(mixed)).first())
 
 
-def _tie_larger(pairs: DataFrame) -> DataFrame:
+def _smallest_neighbours(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("root"))
+
+
+def _tie_larger(pairs: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node among it and its neighbours."""
-    smallest = pairs.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("root"))
     tied = pairs.join(smallest, pairs["lo"] == smallest["node"], "left")
-    return tied.select(
-        "hi", F.coalesce("root", "lo").alias("lo")
-    ).distinct()
+    return tied.select("hi", F.coalesce("root", "lo").alias("lo")).distinct()
 
 
 def _tie_smaller(pairs: DataFrame) -> DataFrame:

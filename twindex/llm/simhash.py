@@ -4,7 +4,8 @@ Candidates are found by meeting in the middle. A pair that differs in at most
 ``d`` bits has a half of the word in which it differs in at most ``d // 2`` of
 them, so every fingerprint emits, for each half, all variants within that radius,
 the variants are shuffled, and whoever has a variant as its own half is compared.
-Equal fingerprints are merged first, so copies cost nothing.
+Where many fingerprints share a half, their other halves are split and matched in the
+same way. Equal fingerprints are merged first, so copies cost nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twindex import session
@@ -24,6 +25,8 @@ from twindex.llm.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+#: Fingerprints that share a half, from which on their other halves are split as well.
+CROWD = 500
 #: Shingle hashes whose bits are counted at once.
 _HASHES = 1 << 16
 
@@ -65,30 +68,56 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, bits long")
 
 
+def _halves(word: Column, width: int) -> Column:
+    """A row for the upper (0) and the lower (1) half, of ``width`` bits each, of ``word``."""
+    low = F.lit((1 << width) - 1)
+    return F.inline(
+        F.array(
+            F.struct(F.lit(0), F.shiftrightunsigned(word, width).bitwiseAND(low)), F.struct(F.lit(1), word.bitwiseAND(low))
+        )
+    )
+
+
+def _quarters(rows: DataFrame, word: str) -> DataFrame:
+    """Each row twice, with either quarter of the half of ``word`` that is not its ``side``."""
+    other = F.when(F.col("side") == 0, F.col(word)).otherwise(F.shiftrightunsigned(word, 32))
+    return rows.select(word, "side", "value", _halves(other.bitwiseAND(F.lit(0xFFFFFFFF)), 16).alias("part", "piece"))
+
+
+def _flips(width: int, radius: int) -> Column:
+    """A row for each way to flip at most ``radius`` of ``width`` bits."""
+    chosen = (bits for k in range(radius + 1) for bits in combinations(range(width), k))
+    return F.explode(F.array(*(F.lit(sum(1 << i for i in bits)).cast("long") for bits in chosen)))
+
+
 def near_fingerprints(prints: DataFrame, folder: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs ``a`` < ``b`` of different fingerprints (column ``bits``) that differ in at
     most ``max_distance`` bits.
 
     A fingerprint has a bounded number of neighbours within that distance, so no group
-    of copies makes pairs grow with its square.
+    of copies makes pairs grow with its square. Neither do many fingerprints with a
+    common half: they are compared only where a quarter of the other half nearly agrees.
     """
-    distinct = prints.select("bits").distinct()
-    masks = [sum(1 << i for i in flipped) for k in range(max_distance // 2 + 1) for flipped in combinations(range(32), k)]
-    halves = F.explode(
-        F.array(
-            F.struct(F.lit(0).alias("half"), F.shiftrightunsigned("bits", 32).alias("value")),
-            F.struct(F.lit(1).alias("half"), F.col("bits").bitwiseAND(F.lit(0xFFFFFFFF)).alias("value")),
-        )
+    radius = max_distance // 2
+    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
+    half = ["side", "value"]
+    own = prints.select("bits").distinct().select(F.col("bits").alias("b"), _halves(F.col("bits"), 32).alias(*half))
+    crowded = own.groupBy(half).count().where(F.col("count") > CROWD).select(half)
+    crowded = tables.settle(crowded, folder, "crowded")
+    variants = own.select(F.col("b").alias("a"), "side", "value", _flips(32, radius).alias("flips")).select(
+        "a", "side", F.col("value").bitwiseXOR(F.col("flips")).alias("value")
     )
-    own = distinct.select(F.col("bits").alias("b"), halves.alias("own")).select("b", "own.*")
-    variants = own.select(
-        F.col("b").alias("a"), "half", F.explode(F.array(*map(F.lit, masks))).alias("flips"), "value"
-    ).select("a", "half", F.col("value").bitwiseXOR(F.col("flips").cast("long")).alias("value"))
     # Size estimates overlook that a fingerprint has many variants, so a broadcast is ruled out.
-    near = variants.hint("merge").join(own.hint("merge"), ["half", "value"]).where(
-        (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    )
-    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    alone = own.join(crowded, half, "left_anti").hint("merge")
+    pairs = variants.hint("merge").join(alone, half).where(near).select("a", "b")
+    if not crowded.isEmpty():
+        nearly = _quarters(variants.join(crowded, half), "a").withColumn("flips", _flips(16, radius)).select(
+            "a", *half, "part", F.col("piece").bitwiseXOR(F.col("flips")).alias("piece")
+        )
+        theirs = _quarters(own.join(crowded, half), "b")
+        found = nearly.hint("merge").join(theirs.hint("merge"), [*half, "part", "piece"]).where(near)
+        pairs = pairs.unionByName(found.select("a", "b"))
+    return pairs.distinct()
 
 
 def near_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -105,10 +134,12 @@ def near_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance
     prints = tables.settle(fingerprints(docs, shingle_words), folder, "fingerprints")
     part = connected_components(near_fingerprints(prints, folder, max_distance), folder)
     groups = prints.groupBy("bits").agg(F.min("doc_id").alias("first_doc"))
-    groups = groups.join(part, F.col("bits") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "bits")
+    groups = groups.join(part, F.col("bits") == F.col("node"), "left").select(
+        "bits", "first_doc", F.coalesce("component", "bits").alias("component")
     )
-    roots = groups.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    groups = tables.settle(groups, folder, "groups")
+    # Stored, so that the join below can split a component that holds many of the rows.
+    roots = tables.settle(groups.groupBy("component").agg(F.min("first_doc").alias("component_id")), folder, "roots")
     found = groups.select("bits", "component").join(roots, "component").select("bits", "component_id")
     return prints.join(found, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
