@@ -169,6 +169,17 @@ def test_quality_of_unseen_texts(spark, corpus):
     assert {r["predicted"] for r in quality.score_quality(corpus(ODD), None).collect()} == {1}
 
 
+def test_poor_texts_are_told_by_their_words_alone(spark, corpus):
+    draw = np.random.default_rng(4)
+    # Made-up texts of lower-case words: only which words they hold tells the two kinds apart.
+    kinds = [["spam", "deal", "cash", "click", "offer"], ["river", "stone", "garden", "letter", "evening"]]
+    text = lambda i: " ".join(draw.choice(kinds[i % 2] + ["and", "the", "of"], 40))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    model = quality.fit(corpus([(i, text(i)) for i in range(200)]), labels)
+    got = quality.score_quality(corpus([(i, text(i)) for i in range(500, 540)]), model).collect()
+    assert sum(r["predicted"] == r["doc_id"] % 2 for r in got) >= 38
+
+
 def test_toxicity_of_unseen_texts(spark, corpus):
     """The insults are made up."""
     def text(i):

@@ -1,10 +1,10 @@
 """Text quality: random-indexing word vectors, pooled per document, and a small network.
 
-A word counts by its form: its letters' case, its digits, its marks, and whether it repeats
-a recent word. Every form has a fixed sparse random vector; a form's word vector is
-the sum of the random vectors around it in the training texts. A document is the mean of
-its word vectors, and a network of two layers, calibrated with a temperature, turns
-that into the probability that the text is good.
+A word counts twice: by its spelling, and by its form, which is its letters' case, its digits,
+its marks, and whether it repeats a recent word. Every spelling and form has a fixed sparse
+random vector; its word vector is the sum of the random vectors around it in the training
+texts. A document is the mean of its word vectors of either kind, and a network of two layers,
+calibrated with a temperature, turns that into the probability that the text is good.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from twindex.llm import tables, words
 
-#: Slots that word forms are hashed into, size of their vectors, words around that count.
-FORMS, SIZE, AROUND = 1 << 12, 64, 2
+#: Slots that forms and spellings are hashed into, size of their vectors, words around that count.
+FORMS, SPELLINGS, SIZE, AROUND = 1 << 12, 1 << 14, 64, 2
 #: Non-zero entries of a random vector.
 SPARKS = 6
 #: Labelled texts that a model is fitted on, at most.
@@ -47,47 +47,43 @@ def form(word: str) -> str:
     return word[:12]
 
 
-def forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Where each text's words begin, and every word's slot; even slots are repeated words."""
+def slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's text, the slot of its form (even if it repeats a recent word), and that of its spelling."""
     bounds, found = words.split(texts, lower=False)
-    found = found.dictionary_encode()
-    slots = np.array(
-        [xxhash.xxh32_intdigest(form(w)) % (FORMS // 2) * 2 + 1 for w in found.dictionary.to_pylist()], dtype=np.int64
-    )
-    which = found.indices.to_numpy().astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    found = found.dictionary_encode()
+    which, spelt = found.indices.to_numpy().astype(np.int64), found.dictionary.to_pylist()
+    digest = xxhash.xxh32_intdigest
+    form_slots = np.array([digest(form(w)) % (FORMS // 2) * 2 + 1 for w in spelt], dtype=np.int64)
+    spelling_slots = np.array([digest(w.lower()) % SPELLINGS for w in spelt], dtype=np.int64)
     repeated = np.zeros(len(which), dtype=bool)
     for back in range(1, MEMORY + 1):
         repeated[back:] |= (which[back:] == which[:-back]) & (owner[back:] == owner[:-back])
-    return bounds, (slots[which] if len(which) else which) - repeated
+    return owner, form_slots[which] - repeated, spelling_slots[which]
 
 
-def random_vectors() -> np.ndarray:
-    """A sparse random vector of ones and minus ones for each slot, always the same."""
+def random_vectors(count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sparse random vectors, always the same: ``SPARKS`` times the place and sign of an entry of each."""
     draw = np.random.default_rng(11)
-    vectors = np.zeros((FORMS, SIZE), dtype=np.float32)
-    for _ in range(SPARKS):
-        vectors[np.arange(FORMS), draw.integers(0, SIZE, FORMS)] += draw.choice([-1, 1], FORMS)
-    return vectors
-
-
-def surroundings(bounds: np.ndarray, slots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """For each slot the sum of the random vectors of itself and the words around it."""
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    pairs = [slots * FORMS + slots]
-    for back in range(1, AROUND + 1):
-        same = owner[back:] == owner[:-back]
-        near, far = slots[back:][same], slots[:-back][same]
-        pairs += [near * FORMS + far, far * FORMS + near]
-    pair, n = np.unique(np.concatenate(pairs), return_counts=True)
-    total = np.zeros((FORMS, SIZE))
-    np.add.at(total, pair // FORMS, vectors[pair % FORMS] * n[:, None])
-    return total
+    return [(draw.integers(0, SIZE, count), draw.choice([-1.0, 1.0], count)) for _ in range(SPARKS)]
+
+
+def surroundings(owner: np.ndarray, found: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` slots the sum of the random vectors of itself and the words around it."""
+    total = np.zeros(count * SIZE)
+    for place, sign in random_vectors(count):
+        total += np.bincount(found * SIZE + place[found], sign[found], count * SIZE)
+        for back in range(1, AROUND + 1):
+            same = owner[back:] == owner[:-back]
+            near, far = found[back:][same], found[:-back][same]
+            total += np.bincount(near * SIZE + place[far], sign[far], count * SIZE)
+            total += np.bincount(far * SIZE + place[near], sign[near], count * SIZE)
+    return total.reshape(count, SIZE)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    vectors: np.ndarray
+    vectors: tuple[np.ndarray, np.ndarray]
     mean: np.ndarray
     spread: np.ndarray
     layers: list[np.ndarray]
@@ -95,21 +91,28 @@ class QualityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is good."""
-        return sigmoid(_forward(self.layers, (pool(texts, self.vectors) - self.mean) / self.spread)[1] / self.temperature)
+        x = np.nan_to_num((pool(texts, self.vectors) - self.mean) / self.spread)
+        return sigmoid(_forward(self.layers, x)[1] / self.temperature)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """The mean word vector of each text; zero for one without words."""
-    bounds, slots = forms(texts)
-    sizes = np.diff(bounds)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    pair, n = np.unique(owner * FORMS + slots, return_counts=True)
-    total = words.per_text(vectors[pair % FORMS] * n[:, None], np.searchsorted(pair // FORMS, np.arange(len(sizes) + 1)))
-    return total / np.maximum(1, sizes)[:, None]
+def pool(texts: pa.Array, vectors: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The mean word vector of each text by form, zero without words, and by spelling, of
+    the words met in training; NaN without any."""
+    owner, by_form, by_spelling = slots(texts)
+    met = vectors[1].any(axis=1)[by_spelling]
+    n_words, n_met = np.bincount(owner, minlength=len(texts)), np.bincount(owner[met], minlength=len(texts))
+    by_form = _sums(owner, by_form, vectors[0], len(texts)) / np.maximum(1, n_words)[:, None]
+    by_spelling = _sums(owner[met], by_spelling[met], vectors[1], len(texts)) / np.where(n_met, n_met, np.nan)[:, None]
+    return np.hstack([by_form, by_spelling])
+
+
+def _sums(owner: np.ndarray, found: np.ndarray, vectors: np.ndarray, n_texts: int) -> np.ndarray:
+    """Sum the words' vectors by text, a dimension at a time, as all vectors at once take much memory."""
+    return np.column_stack([np.bincount(owner, column[found], n_texts) for column in np.ascontiguousarray(vectors.T)])
 
 
 def _forward(layers: list[np.ndarray], x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,16 +152,21 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     chosen = F.broadcast(chosen.select("doc_id", "quality"))
     folder = tables.session.work_dir(docs.sparkSession, "quality")
     sample = tables.settle(docs.select("doc_id", "text").join(chosen, "doc_id").repartition(16, "doc_id"), folder, "sample")
-    vectors = random_vectors()
+    kinds = (FORMS, SPELLINGS)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((surroundings(*forms(b["text"]), vectors) for b in words.pieces(batches)), np.zeros((FORMS, SIZE)))
-        yield pa.record_batch([pa.array([total.tobytes()])], ["total"])
+        totals = [np.zeros((count, SIZE)) for count in kinds]
+        for batch in words.pieces(batches):
+            owner, *found = slots(batch["text"])
+            for total, kind, count in zip(totals, found, kinds):
+                total += surroundings(owner, kind, count)
+        yield pa.record_batch([pa.array([np.vstack(totals).astype(np.float32).tobytes()])], ["total"])
 
-    word_vectors = np.zeros((FORMS, SIZE))
+    total = np.zeros((sum(kinds), SIZE))
     for row in sample.select("text").mapInArrow(gather, "total binary").toLocalIterator():  # 16 rows of one size
-        word_vectors += np.frombuffer(row["total"]).reshape(FORMS, SIZE)
-    word_vectors /= np.maximum(1e-9, np.linalg.norm(word_vectors, axis=1, keepdims=True))
+        total += np.frombuffer(row["total"], np.float32).reshape(total.shape)
+    total /= np.maximum(1e-9, np.linalg.norm(total, axis=1, keepdims=True))
+    word_vectors = total[:FORMS], total[FORMS:]
 
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.pieces(batches):
@@ -170,9 +178,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     y = rows["quality"].to_numpy(dtype=np.float64)
     if len(np.unique(y)) < 2:
         return None
-    x = np.frombuffer(b"".join(rows["pooled"])).reshape(len(rows), SIZE)
-    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
-    return QualityModel(word_vectors, mean, spread, *train((x - mean) / spread, y))
+    x = np.frombuffer(b"".join(rows["pooled"])).reshape(len(rows), 2 * SIZE)
+    known = np.ma.masked_invalid(x)
+    mean, spread = known.mean(axis=0).filled(0), known.std(axis=0).filled(0) + 1e-6
+    return QualityModel(word_vectors, mean, spread, *train(np.nan_to_num((x - mean) / spread), y))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = THRESHOLD) -> DataFrame:

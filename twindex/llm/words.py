@@ -39,12 +39,3 @@ def split(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, pa.Array]:
     real = pc.greater(pc.binary_length(words), 0)
     counts = np.bincount(owners.filter(real).to_numpy(), minlength=len(texts))
     return np.concatenate(([0], np.cumsum(counts))), words.filter(real)
-
-
-def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sum ``values`` (one per word, any trailing shape) over the words of each text."""
-    total = np.zeros((len(bounds) - 1, *values.shape[1:]), dtype=np.float64)
-    filled = np.flatnonzero(np.diff(bounds))
-    if len(filled):
-        total[filled] = np.add.reduceat(values, bounds[filled], axis=0, dtype=np.float64)
-    return total
