@@ -24,6 +24,8 @@ REASON_BAD_RATE = "bad_rate"
 # Type names that schema_of_variant gives JSON numbers.
 _INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 _DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# The type of a rates object whose every value is a number, as in nearly all answers.
+_ALL_NUMBERS = r"^OBJECT<([A-Za-z0-9_]+: (BIGINT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))(, )?)*>$"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -55,7 +57,8 @@ def classify(payloads: DataFrame) -> DataFrame:
 
     Added columns: ``reason``, ``body_base``, ``body_date`` and ``body_rates``, a
     ``map<string,double>`` of the quoted currencies. The parsed fields are only
-    meaningful where ``reason`` is NULL.
+    meaningful where ``reason`` is NULL. Rates are looked at one by one only where some
+    are not plain numbers, which one look at the object's type tells.
     """
     parsed = payloads.withColumn("_v", F.try_parse_json("body"))
     v = F.col("_v")
@@ -64,9 +67,6 @@ def classify(payloads: DataFrame) -> DataFrame:
     rates_kind = _type_of(F.variant_get(v, "$.rates", "variant"))
     date_text = F.when(date_kind == "STRING", F.try_variant_get(v, "$.date", "string"))
     day = F.when(date_text.rlike(_DATE_TEXT), F.try_to_date(date_text, "yyyy-MM-dd"))
-    rates = F.when(
-        rates_kind.startswith("OBJECT"), F.try_variant_get(v, "$.rates", "map<string,variant>")
-    )
     is_object = F.coalesce(_type_of(v).startswith("OBJECT"), F.lit(False))
 
     staged = parsed.select(
@@ -74,10 +74,13 @@ def classify(payloads: DataFrame) -> DataFrame:
         is_object.alias("_obj"),
         F.coalesce(base_kind == "STRING", F.lit(False)).alias("_base_ok"),
         day.alias("body_date"),
-        rates.alias("_rates"),
+        F.coalesce(rates_kind.startswith("OBJECT"), F.lit(False)).alias("_rates_given"),
+        F.coalesce(rates_kind.rlike(_ALL_NUMBERS), F.lit(False)).alias("_numbers"),
     )
-    fields_ok = F.col("_base_ok") & F.col("body_date").isNotNull() & F.col("_rates").isNotNull()
-    rates_ok = F.forall(F.map_values(F.col("_rates")), _rate_ok)
+    mixed = F.when(F.col("_rates_given") & ~F.col("_numbers"), F.try_variant_get(v, "$.rates", "map<string,variant>"))
+    staged = staged.withColumn("_mixed", mixed)
+    fields_ok = F.col("_base_ok") & F.col("body_date").isNotNull() & F.col("_rates_given")
+    rates_ok = F.col("_numbers") | F.forall(F.map_values(F.col("_mixed")), _rate_ok)
     status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
     reason = (
         F.when(~status_ok, F.lit(REASON_STATUS))
@@ -90,5 +93,7 @@ def classify(payloads: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.when(F.col("_base_ok"), F.try_variant_get(v, "$.base", "string")).alias("body_base"),
         "body_date",
-        F.transform_values(F.col("_rates"), lambda _k, x: _rate_value(x)).alias("body_rates"),
+        F.when(F.col("_numbers"), F.try_variant_get(v, "$.rates", "map<string,double>"))
+        .otherwise(F.transform_values(F.col("_mixed"), lambda _k, x: _rate_value(x)))
+        .alias("body_rates"),
     )

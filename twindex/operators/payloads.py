@@ -21,6 +21,22 @@ PARSED_COLUMNS = [
 ]
 
 
+def examined(payloads: DataFrame) -> DataFrame:
+    """Every landed row with the first failing reason (NULL when valid), without its body.
+
+    Rows are dealt out evenly first: parsing takes far longer than reading, and a landed file is
+    often read by one task.
+    """
+    tasks = 4 * payloads.sparkSession.sparkContext.defaultParallelism
+    return classify(payloads.select(*schemas.PAYLOAD_COLUMNS).repartition(tasks)).drop("body")
+
+
+def rejected(examined_payloads: DataFrame) -> DataFrame:
+    """Invalid responses, each once, with the day asked for: ``payload_id, date, reason``."""
+    invalid = examined_payloads.where(F.col("reason").isNotNull())
+    return invalid.select("payload_id", F.col("request_date").alias("date"), "reason").dropDuplicates(["payload_id"])
+
+
 def classified(payloads: DataFrame) -> DataFrame:
     """One row per ``payload_id`` with the first failing reason (NULL when valid).
 

@@ -22,8 +22,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twindex import params
-from twindex.functions.sizing import maybe_broadcast
 from twindex.session import join
 from twindex.sources.tables import months_in, read_pointer, read_stored, stored_exists, write_pointer
 
@@ -35,16 +33,24 @@ def month_of(date_col: str = "date") -> Column:
     return F.date_format(F.col(date_col), "yyyy-MM")
 
 
+def _cluster(keys: list[str]) -> list[str]:
+    return [PARTITION, *[k for k in keys if k != "date"]]
+
+
 def _clustered(df: DataFrame, keys: list[str]) -> DataFrame:
-    cluster = [PARTITION, *[k for k in keys if k != "date"]]
-    return df.repartitionByRange(*cluster).sortWithinPartitions(*cluster, "date")
+    return df.repartitionByRange(*_cluster(keys)).sortWithinPartitions(*_cluster(keys), "date")
 
 
 def _write(df: DataFrame, path: str, keys: list[str], held: dict | None = None, batch: str | None = None) -> None:
-    """Write ``df`` (with its month) and switch the table to it and to what ``held``, an
+    """Cluster and write ``df`` (with its month), see :func:`_write_clustered`."""
+    _write_clustered(_clustered(df, keys), path, held, batch)
+
+
+def _write_clustered(df: DataFrame, path: str, held: dict | None = None, batch: str | None = None) -> None:
+    """Write ``df`` (with its month) as it is dealt out and switch the table to it and to what ``held``, an
     earlier pointer, says of other months and columns. ``batch`` tells what was merged in."""
     spark, write = df.sparkSession, f"write={uuid.uuid4().hex}"
-    _clustered(df, keys).write.partitionBy(PARTITION).parquet(join(path, write))
+    df.write.partitionBy(PARTITION).parquet(join(path, write))
     months = {m: write for m in months_in(spark, join(path, write))}
     fields = {f.name: f for f in df.schema.fields if f.name != PARTITION}
     if held:
@@ -116,15 +122,26 @@ def survivors(incoming: DataFrame, keys: list[str], rule: Survivor = LATEST_STAM
     return best.unionByName(unkeyed)
 
 
-def merge_rows(target: DataFrame, batch: DataFrame, keys: list[str], small_batch: bool) -> DataFrame:
-    """Target rows whose key equals no batch key, plus the batch rows.
+def _together(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of both (with their months), those of the batch marked as ``_new``, clustered as they are stored.
+
+    All rows of a key meet, so a merge needs this one shuffle, and its result can be written as it is
+    dealt out. Columns new in either side are added, NULL in the other.
+    """
+    both = target.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    return both.repartitionByRange(*_cluster(keys))
+
+
+def merge_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Target rows whose key equals no batch key, plus the batch rows, clustered as they are stored.
 
     Rows with a NULL key match no key: the target's stay and the batch's are added, repeats
-    included. Columns new in either side are added, NULL in the other.
+    included.
     """
-    batch_keys = batch.select(*keys).dropna().dropDuplicates()
-    kept = target.join(maybe_broadcast(batch_keys, small_batch), keys, "left_anti")
-    return kept.unionByName(batch, allowMissingColumns=True)
+    unkeyed = functools.reduce(operator.or_, [F.col(k).isNull() for k in keys])
+    new_first = Window.partitionBy(*_cluster(keys), "date").orderBy(F.col("_new").desc())
+    ranked = _together(target, batch, keys).withColumn("_rank", F.rank().over(new_first))
+    return ranked.where((F.col("_rank") == 1) | unkeyed).drop("_rank", "_new")
 
 
 def _digest(columns: list[str]) -> Column:
@@ -188,8 +205,28 @@ def upsert(
         return written
     if not written or held.get("batch") == merged_in:
         return written
-    # The batch's row count bounds its distinct keys, so it is the size check.
-    small = written <= params.BROADCAST_MAX_ROWS
-    merged = merge_rows(read_stored(spark, path, months), batch, keys, small)
-    _write(merged, path, keys, held, merged_in)
+    _write_clustered(merge_rows(read_stored(spark, path, months), batch, keys), path, held, merged_in)
     return written
+
+
+def upsert_newer(incoming: DataFrame, path: str, keys: list[str], version: list[str]) -> None:
+    """Merge ``incoming`` into the table at ``path``, where the row of greatest ``version`` holds each key.
+
+    The version's columns are stored with the row; stored rows without one count as oldest. Of rows with
+    equal versions the stored one stays, so merging a batch again changes nothing, in whatever order
+    batches come. ``incoming`` has no NULL keys, may repeat keys, and is computed up to three times.
+    """
+    spark = incoming.sparkSession
+    days = incoming.select("date").distinct().select(month_of().alias("month")).distinct()
+    months = [r["month"] for r in days.collect()]
+    held = read_pointer(spark, path)
+    if held is not None and not months:
+        return
+    batch = _dated(incoming)
+    stored = read_stored(spark, path, months) if held else batch.limit(0)
+    newest = [F.col(c).desc_nulls_last() for c in version]
+    of_key = Window.partitionBy(*_cluster(keys), "date").orderBy(*newest, "_new")
+    ranked = _together(stored, batch, keys).select("*", F.rank().over(of_key).alias("_rank"), F.row_number().over(of_key).alias("_row"))
+    # Stored rows may repeat a key from before; copies of an incoming row count once.
+    merged = ranked.where((F.col("_rank") == 1) & (~F.col("_new") | (F.col("_row") == 1))).drop("_rank", "_row", "_new")
+    _write_clustered(merged, path, held)

@@ -1,19 +1,19 @@
 """Continuous ingestion of landed provider responses into the stored rates table.
 
 The landing folder is read as a file stream with the declared payload schema.
-Each micro-batch is classified on the JVM, its invalid responses go to the
-quarantine table, and its rates, reduced to the latest fetched value per key, are
-upserted into the stored table.
+Each micro-batch is parsed on the JVM, its invalid responses go to the
+quarantine table, and its rates are merged into the stored table.
 
 Which value of a key wins never depends on how responses are split into batches:
-a versions table keeps, per stored key, the (fetched_at, request_date, payload_id)
-of the response that wrote it, and a batch row replaces the stored row only when
+the stored table keeps, beside each rate, the (fetched_at, request_date, payload_id)
+of the response that wrote it, and another response replaces the row only when
 its version is greater. The result therefore equals one batch load of every
 response, in whatever order or grouping the files arrive.
 
 A response that lands again needs no streaming state to be ignored: its copy is
 exact, so its version equals the stored one and replaces nothing, and the
-quarantine table takes each ``payload_id`` once.
+quarantine table takes each ``payload_id`` once. For the same reason a micro-batch
+that Spark runs again after a failure changes nothing that it had already stored.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from twindex import params, schemas
@@ -29,11 +28,8 @@ from twindex.functions.dates import instant_lit
 from twindex.operators import payloads as payload_ops
 from twindex.session import join
 from twindex.sinks import tables as sink
-from twindex.sources.tables import read_stored, stored_exists
-from twindex.streaming.commits import run_batch
 
 VERSION = ["fetched_at", "request_date", "payload_id"]
-VERSION_ORDER = sink.Survivor(tuple(VERSION))
 #: The request day parts the quarantine table by month, and copies of a response agree in it.
 QUARANTINE_KEY = ["payload_id", "date"]
 
@@ -47,46 +43,16 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int)
     )
 
 
-def _newer(rows: DataFrame, versions_path: str, spark: SparkSession) -> DataFrame:
-    """Batch rows whose version beats the stored version of their key, if any."""
-    if not stored_exists(spark, versions_path):
-        return rows
-    keyed = [sink.PARTITION, *schemas.RATE_KEY]
-    months = [r[0] for r in rows.select(sink.month_of()).distinct().collect()]  # a few, and no others are read
-    stored = read_stored(spark, versions_path, months).select(
-        *keyed, F.struct(*VERSION).alias("_stored")
+def ingest_batch(spark: SparkSession, batch: DataFrame, rates_path: str, state_dir: str) -> None:
+    """Load one micro-batch of landed responses; loading it again changes nothing."""
+    # Parsed once, to the shared checkpoint folder: both tables are written from it.
+    examined = payload_ops.examined(batch).checkpoint(eager=True)
+    sink.insert_missing(spark, payload_ops.rejected(examined), join(state_dir, "quarantine"), QUARANTINE_KEY)
+    stamp = instant_lit(dt.datetime.now(params.UTC))
+    rows = payload_ops.parse(examined).select(
+        *schemas.RATE_KEY, "rate", stamp.alias("created_at"), stamp.alias("updated_at"), *VERSION
     )
-    with_month = rows.withColumn(sink.PARTITION, sink.month_of())
-    joined = with_month.join(stored, keyed, "left")
-    return joined.where(
-        F.col("_stored").isNull() | (F.struct(*VERSION) > F.col("_stored"))
-    ).drop("_stored", sink.PARTITION)
-
-
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, rates_path: str, state_dir: str) -> None:
-    """Load one micro-batch of landed responses exactly once."""
-    versions_path = join(state_dir, "versions")
-    quarantine_path = join(state_dir, "quarantine")
-
-    def compute() -> dict[str, DataFrame]:
-        # Classified once, to the shared checkpoint folder: both results read it.
-        classified = payload_ops.classified(batch).checkpoint(eager=True)
-        stamp = dt.datetime.now(params.UTC)
-        rejected = classified.where(F.col("reason").isNotNull()).select("payload_id", F.col("request_date").alias("date"), "reason")
-        rows = payload_ops.last_wins(payload_ops.parse(classified))
-        winners = _newer(rows, versions_path, spark).withColumn("stamp", instant_lit(stamp))
-        return {"quarantine": rejected, "winners": winners}
-
-    def apply(results: dict[str, DataFrame]) -> None:
-        sink.insert_missing(spark, results["quarantine"], quarantine_path, QUARANTINE_KEY)
-        winners = results["winners"]
-        loaded = winners.select(
-            *schemas.RATE_KEY, "rate", F.col("stamp").alias("created_at"), F.col("stamp").alias("updated_at")
-        )
-        sink.upsert(spark, loaded, rates_path, schemas.RATE_KEY)
-        sink.upsert(spark, winners.select(*schemas.RATE_KEY, *VERSION), versions_path, schemas.RATE_KEY, VERSION_ORDER)
-
-    run_batch(spark, state_dir, batch_id, compute, apply)
+    sink.upsert_newer(rows, rates_path, schemas.RATE_KEY, VERSION)
 
 
 def start_ingest(
@@ -99,15 +65,14 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the ingestion stream from ``landing_dir`` into the table at ``rates_path``.
 
-    Progress lives in ``state_dir`` (the query checkpoint, the versions table, the
-    quarantine table and the batch commits), so a restarted query resumes after its
+    Progress lives in ``state_dir`` (the query checkpoint and the quarantine table), so a restarted query resumes after its
     last committed batch. ``available_now`` processes what has landed and stops;
     otherwise the query keeps running.
     """
     stream = landed_stream(spark, landing_dir, files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(
-            lambda df, batch_id: ingest_batch(spark, df, batch_id, rates_path, state_dir)
+            lambda df, _: ingest_batch(spark, df, rates_path, state_dir)
         )
         .option("checkpointLocation", join(state_dir, "checkpoint"))
         .queryName("ingest_payloads_stream")
