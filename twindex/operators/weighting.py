@@ -60,17 +60,17 @@ def basket_with_stamps(weighted: DataFrame) -> DataFrame:
     )
 
 
-def basket_contributions(weighted: DataFrame) -> DataFrame:
+def basket_contributions(weighted: DataFrame, tasks: int) -> DataFrame:
     """Per-currency contribution and share of each dated basket.
 
-    The rows are shuffled once by (base, date); the per-currency aggregation and the
-    per-day window both run on that partitioning. A day's group is bounded by the
-    size of the base's basket.
+    The rows are shuffled once by (base, date), to ``tasks`` tasks; the per-currency aggregation
+    and the per-day window both run on that partitioning. A day's group is bounded by the
+    size of the base's basket, so a task's memory is bounded if ``tasks`` grows with the rows.
     """
     day = Window.partitionBy("base_iso", "date")
     contributions = (
         weighted.where(F.col("date").isNotNull())
-        .repartition("base_iso", "date")
+        .repartition(tasks, "base_iso", "date")
         .groupBy("base_iso", "date", "to_iso")
         .agg(F.sum(product()).alias("contribution"))
     )

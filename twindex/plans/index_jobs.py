@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +49,16 @@ def rebase_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebase_ops.rebase_series(weighting.basket_value(weighted))
 
 
+def _contributions(run: Run, weighted: DataFrame) -> DataFrame:
+    """Contributions from the stored rates, over as many tasks as these fill."""
+    tasks = math.ceil(run.table("fx_rates").count() / params.ROWS_PER_TASK)
+    return weighting.basket_contributions(weighted, max(tasks, run.spark.sparkContext.defaultParallelism))
+
+
 def basket_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-currency contribution to, and share of, each base's daily basket."""
-    weighted, _ = _weighted(start(spark, tables_dir, "basket_contributions"))
-    return weighting.basket_contributions(weighted)
+    run = start(spark, tables_dir, "basket_contributions")
+    return _contributions(run, _weighted(run)[0])
 
 
 def contribution_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +66,7 @@ def contribution_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     the basket has all of its weighted currencies."""
     run = start(spark, tables_dir, "contribution_totals")
     weighted, small = _weighted(run)
-    totals = weighting.basket_contributions(weighted).groupBy("base_iso", "date").agg(F.sum("share").alias("share_total"))
+    totals = _contributions(run, weighted).groupBy("base_iso", "date").agg(F.sum("share").alias("share_total"))
     lacking = weighting.incomplete_baskets(weighted, run.weights(), small).select("base_iso", "date", F.lit(False).alias("whole"))
     return totals.join(lacking, ["base_iso", "date"], "left").select(
         "base_iso", "date", "share_total", F.coalesce("whole", F.lit(True)).alias("complete")
