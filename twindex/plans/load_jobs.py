@@ -73,9 +73,9 @@ def request_plan(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None
     return planning.request_plan(run.table("basket_weights"), first, last)
 
 
-def load_rows(classified: DataFrame, run: Run, by: tuple[str, ...] = payload_ops.LATEST_FETCH) -> DataFrame:
+def load_rows(examined: DataFrame, run: Run, by: tuple[str, ...] = payload_ops.LATEST_FETCH) -> DataFrame:
     """Deduplicated rows of the valid responses, stamped with the run instant."""
-    return payload_ops.stamped(payload_ops.last_wins(payload_ops.parse(classified), by), run.as_of)
+    return payload_ops.stamped(payload_ops.last_wins(payload_ops.parse(examined), by), run.as_of)
 
 
 def seed_store(run: Run, rates: DataFrame, path: str) -> None:
@@ -101,8 +101,9 @@ def ingest(
     Of responses that quote the same rate, the greatest in ``by`` wins. The loaded rows
     are upserted by key; returns the loaded and quarantined counts.
     """
-    classified = payload_ops.classified(payloads).checkpoint(eager=True)
-    rejected = payload_ops.quarantine(classified)
+    # A response landed twice is a copy, of which each rate and the quarantine table take one.
+    examined = payload_ops.examined(payloads).checkpoint(eager=True)
+    rejected = payload_ops.rejected(examined).select("payload_id", "reason")
     n_rejected = rejected.count()
     if strict and n_rejected:
         _report(run, "refused", 0, n_rejected)
@@ -110,7 +111,7 @@ def ingest(
     if not strict:
         rejected.write.mode("overwrite").parquet(run.path("quarantine"))
     seed_store(run, stored, path)
-    loaded = sink.upsert(run.spark, load_rows(classified, run, by), path, schemas.RATE_KEY)
+    loaded = sink.upsert(run.spark, load_rows(examined, run, by), path, schemas.RATE_KEY)
     _report(run, "loaded", loaded, n_rejected)
     return {"loaded_rows": loaded, "quarantined": n_rejected}
 
