@@ -50,3 +50,24 @@ def test_contributions_spread_over_the_tasks_asked_for(spark):
     shares = weighting.basket_contributions(weighted, 13)
     assert shares.rdd.getNumPartitions() == 13
     assert sorted(r["share"] for r in shares.collect()) == [0.25, 0.75]
+
+
+def test_large_merges_spread_over_as_many_tasks_as_their_rows_fill(spark, tmp_path, monkeypatch):
+    path, tasks = str(tmp_path / "rates"), 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sink.params, "ROWS_PER_TASK", 10)
+    codes = [f"C{i:04d}" for i in range(10 * tasks)]
+    sink.append_first_load(spark, _rates(spark, [("EUR", c, 1.0) for c in codes]), path, schemas.RATE_KEY)
+    assert len(sink.read(spark, path).inputFiles()) > spark.sparkContext.defaultParallelism
+    assert sorted(r["to_iso"] for r in sink.read(spark, path).collect()) == codes
+
+
+def test_only_the_newest_answer_to_the_same_currencies_is_kept(spark):
+    # made up for the test
+    body = '{"base":"EUR","date":"2026-03-02","rates":{%s}}'
+    answers = [
+        (1, 0, 200, body % '"USD":1.1,"GBP":0.8'), (2, 1, 200, body % '"GBP":0.9,"USD":1.2'), (3, 0, 200, body % '"USD":1.3'),
+        (4, 0, 503, None), (4, 0, 503, None), (5, 0, 503, None),
+    ]
+    rows = [(i, "EUR", DAY, "USD,GBP", T + dt.timedelta(hours=h), status, text) for i, h, status, text in answers]
+    kept = payloads.newest_answers(payloads.examined(spark.createDataFrame(rows, schemas.PAYLOADS)))
+    assert sorted(r["payload_id"] for r in kept.collect()) == [2, 3, 4, 5]

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from twindex import schemas
+from twindex import schemas, session
 from twindex.functions import payloads as fp
 from twindex.operators import payloads as ops
 
@@ -91,3 +91,12 @@ def test_numeric_strings(spark, text, ok):
     body = '{"amount":1.0,"base":"EUR","date":"2026-12-28","rates":{"USD":"%s"}}' % text
     got = ops.classified(_payloads(spark, [(41, "EUR", D, "USD", T0, 200, body)])).first()["reason"]
     assert (got is None) == ok
+
+
+def test_plain_answers_are_held_to_the_same_rules(spark):
+    session.prepare(spark)
+    body = '{"amount":1.0,"base":"EUR","date":"%s","rates":{%s}}'
+    cases = [(51, 200, body % ("2026-02-30", '"USD":1.1'), None), (52, 200, body % ("2026-02-27", '"USD":1.1,"USD":1.2'), None)]
+    classified = ops.classified(_landed(spark, cases))
+    assert {r["payload_id"]: r["reason"] for r in classified.collect()} == {51: fp.REASON_MISSING_FIELD, 52: None}
+    assert [r["rate"] for r in ops.parse(classified).collect()] == [1.2]

@@ -31,6 +31,18 @@ def examined(payloads: DataFrame) -> DataFrame:
     return classify(payloads.select(*schemas.PAYLOAD_COLUMNS).repartition(tasks)).drop("body")
 
 
+def newest_answers(examined_payloads: DataFrame) -> DataFrame:
+    """Of valid responses that quote the same base, day and currencies, the latest fetched; every invalid one, once.
+
+    Weekends and repeated requests bring most quotes several times. An older answer to the same
+    currencies can win no rate, so it is dropped here, before each response becomes a row per currency.
+    """
+    invalid = F.when(F.col("reason").isNotNull(), F.col("payload_id"))
+    quoted = ["body_base", "body_date", F.array_sort(F.map_keys("body_rates")), invalid]
+    order = Window.partitionBy(*quoted).orderBy(*(F.col(c).desc_nulls_last() for c in LATEST_FETCH))
+    return examined_payloads.withColumn("_row", F.row_number().over(order)).where(F.col("_row") == 1).drop("_row")
+
+
 def rejected(examined_payloads: DataFrame) -> DataFrame:
     """Invalid responses, each once, with the day asked for: ``payload_id, date, reason``."""
     invalid = examined_payloads.where(F.col("reason").isNotNull())

@@ -14,6 +14,7 @@ and currency, so that later scans can skip row groups by base.
 from __future__ import annotations
 
 import functools
+import math
 import operator
 import uuid
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twindex import params
 from twindex.session import join
 from twindex.sources.tables import months_in, read_pointer, read_stored, stored_exists, write_pointer
 
@@ -37,13 +39,22 @@ def _cluster(keys: list[str]) -> list[str]:
     return [PARTITION, *[k for k in keys if k != "date"]]
 
 
-def _clustered(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.repartitionByRange(*_cluster(keys)).sortWithinPartitions(*_cluster(keys), "date")
+def _dealt(df: DataFrame, keys: list[str], rows: int = 0) -> DataFrame:
+    """``df`` dealt out in the order of its keys; many ``rows`` go to as many tasks as they fill."""
+    tasks = math.ceil(rows / params.ROWS_PER_TASK)
+    many = tasks > df.sparkSession.sparkContext.defaultParallelism
+    return df.repartitionByRange(*([tasks] if many else []), *_cluster(keys))
 
 
-def _write(df: DataFrame, path: str, keys: list[str], held: dict | None = None, batch: str | None = None) -> None:
+def _clustered(df: DataFrame, keys: list[str], rows: int = 0) -> DataFrame:
+    return _dealt(df, keys, rows).sortWithinPartitions(*_cluster(keys), "date")
+
+
+def _write(
+    df: DataFrame, path: str, keys: list[str], held: dict | None = None, batch: str | None = None, rows: int = 0
+) -> None:
     """Cluster and write ``df`` (with its month), see :func:`_write_clustered`."""
-    _write_clustered(_clustered(df, keys), path, held, batch)
+    _write_clustered(_clustered(df, keys, rows), path, held, batch)
 
 
 def _write_clustered(df: DataFrame, path: str, held: dict | None = None, batch: str | None = None) -> None:
@@ -77,7 +88,7 @@ def append_first_load(spark: SparkSession, incoming: DataFrame, path: str, keys:
     """
     if stored_exists(spark, path):
         return False
-    _write(_dated(incoming), path, keys)
+    _write(_dated(incoming), path, keys, rows=incoming.count())
     return True
 
 
@@ -122,14 +133,14 @@ def survivors(incoming: DataFrame, keys: list[str], rule: Survivor = LATEST_STAM
     return best.unionByName(unkeyed)
 
 
-def _together(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+def _together(target: DataFrame, batch: DataFrame, keys: list[str], rows: int = 0) -> DataFrame:
     """The rows of both (with their months), those of the batch marked as ``_new``, clustered as they are stored.
 
     All rows of a key meet, so a merge needs this one shuffle, and its result can be written as it is
     dealt out. Columns new in either side are added, NULL in the other.
     """
     both = target.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)), allowMissingColumns=True)
-    return both.repartitionByRange(*_cluster(keys))
+    return _dealt(both, keys, rows)
 
 
 def merge_rows(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -217,8 +228,9 @@ def upsert_newer(incoming: DataFrame, path: str, keys: list[str], version: list[
     batches come. ``incoming`` has no NULL keys, may repeat keys, and is computed up to three times.
     """
     spark = incoming.sparkSession
-    days = incoming.select("date").distinct().select(month_of().alias("month")).distinct()
-    months = [r["month"] for r in days.collect()]
+    days = incoming.groupBy("date").agg(F.count(F.lit(1)).alias("n"))
+    found = days.groupBy(month_of().alias("month")).agg(F.sum("n").alias("n")).collect()
+    months, rows = [r["month"] for r in found], sum(r["n"] for r in found)
     held = read_pointer(spark, path)
     if held is not None and not months:
         return
@@ -226,7 +238,8 @@ def upsert_newer(incoming: DataFrame, path: str, keys: list[str], version: list[
     stored = read_stored(spark, path, months) if held else batch.limit(0)
     newest = [F.col(c).desc_nulls_last() for c in version]
     of_key = Window.partitionBy(*_cluster(keys), "date").orderBy(*newest, "_new")
-    ranked = _together(stored, batch, keys).select("*", F.rank().over(of_key).alias("_rank"), F.row_number().over(of_key).alias("_row"))
+    together = _together(stored, batch, keys, rows + stored.count())
+    ranked = together.select("*", F.rank().over(of_key).alias("_rank"), F.row_number().over(of_key).alias("_row"))
     # Stored rows may repeat a key from before; copies of an incoming row count once.
     merged = ranked.where((F.col("_rank") == 1) & (~F.col("_new") | (F.col("_row") == 1))).drop("_rank", "_row", "_new")
     _write_clustered(merged, path, held)

@@ -46,7 +46,7 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int)
 def ingest_batch(spark: SparkSession, batch: DataFrame, rates_path: str, state_dir: str) -> None:
     """Load one micro-batch of landed responses; loading it again changes nothing."""
     # Parsed once, to the shared checkpoint folder: both tables are written from it.
-    examined = payload_ops.examined(batch).checkpoint(eager=True)
+    examined = payload_ops.newest_answers(payload_ops.examined(batch)).checkpoint(eager=True)
     sink.insert_missing(spark, payload_ops.rejected(examined), join(state_dir, "quarantine"), QUARANTINE_KEY)
     stamp = instant_lit(dt.datetime.now(params.UTC))
     rows = payload_ops.parse(examined).select(
